@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import numpy as np
+
 from faultline.functions.columns import col, numeric_columns
+from faultline.operators import moments as M
 
 HISTOGRAM_FEATURES = ("loc", "v_g", "ev_g", "iv_g")
 HISTOGRAM_BINS = 40
@@ -119,38 +122,17 @@ def feature_histograms(df: DataFrame, features=HISTOGRAM_FEATURES, bins: int = H
             .select("feature", "bin", "lower", "upper", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson r over rows where both are non-null; null when undefined (never NaN)."""
-    sxy, sxx, syy = F.regr_sxy(a, b), F.regr_sxx(a, b), F.regr_syy(a, b)
-    return F.when((sxx > 0) & (syy > 0), F.greatest(F.least(sxy / F.sqrt(sxx * syy), F.lit(1.0)), F.lit(-1.0)))
-
-
 def correlation_pairs(df: DataFrame, features: list[str]) -> DataFrame:
     """Long table (feature_a, feature_b, r) for all ordered pairs, diagonal included.
 
-    One aggregate computes the upper triangle (p(p+1)/2 pair statistics);
-    the lower triangle is its mirror image.
+    The matrix comes from ``moments.correlation_matrix`` (a Gram-matrix pass
+    with O(p^2) state per task, or pairwise statistics when values are
+    missing); only the p x p result is turned back into a table.
     """
-    exprs, names = [], []
-    for i, a in enumerate(features):
-        for j in range(i, len(features)):
-            b = features[j]
-            xa, xb = col(a).cast("double"), col(b).cast("double")
-            if i == j:
-                r = F.when(F.var_samp(xa) > 0, F.lit(1.0))
-            else:
-                r = pearson(xa, xb)
-            exprs.append(r.alias(f"r{len(names)}"))
-            names.append((a, b))
-    if not exprs:
-        return df.sparkSession.createDataFrame([], "feature_a string, feature_b string, r double")
-    wide = df.agg(*exprs)
-    cells = []
-    for k, (a, b) in enumerate(names):
-        cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(f"r{k}").alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), F.col(f"r{k}").alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    r = M.correlation_matrix(df, features)
+    rows = [(a, b, None if np.isnan(r[i, j]) else float(r[i, j]))
+            for i, a in enumerate(features) for j, b in enumerate(features)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def dataset_summary(df: DataFrame, target: str = "label", size: str = "loc", complexity: str = "v_g") -> DataFrame:
