@@ -72,3 +72,39 @@ def code_metrics_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository, over latest versions: files, unparsable files, total and median size, median vocabulary."""
     return CM.repo_summary(code_metrics_latest(spark, tables_dir))
+
+
+#: Code-metrics columns by canonical metric name (as the metrics table names them).
+CODE_METRIC_COLUMNS = ["loc", "lOComment", "lOBlank", "locCodeAndComment", "uniq_Op",
+                       "v", "d", "e", "b", "t", "l", "i"]
+
+
+def code_metrics_as_modules(latest: DataFrame, features: list[str]) -> DataFrame:
+    """Latest parsable versions with each module feature taken from the code metric of the same canonical name.
+
+    A feature with no such code metric is null, so the saved imputer fills it
+    with the train median.
+    """
+    from faultline.sources.tables import CANONICAL_ARFF_FEATURES, SHORT_FEATURES
+    canonical = dict(zip(SHORT_FEATURES, CANONICAL_ARFF_FEATURES))
+    cols = []
+    for f in features:
+        src = canonical.get(f)
+        value = F.col(src).cast("double") if src in CODE_METRIC_COLUMNS else F.lit(None).cast("double")
+        cols.append(value.alias(f))
+    return latest.where(F.col("error").isNull()).select("repo", "path", "file_id", *cols)
+
+
+def scale_code_metrics_with_saved_preprocessor(spark: SparkSession, tables_dir: str,
+                                               model_path: str | None = None) -> DataFrame:
+    """Model-ready rows for the latest parsable version of every source file, by the saved preprocessor.
+
+    The preprocessor is fitted on the module table and saved (to ``model_path``
+    or a fresh folder under the shared checkpoint folder), then reloaded and
+    applied without refitting.
+    """
+    from faultline.plans.preprocessing import apply_saved, default_model_path, preprocessing, save_preprocessor
+    fitted = preprocessing(spark, tables_dir)
+    path = save_preprocessor(fitted.model, model_path or default_model_path(spark))
+    rows = code_metrics_as_modules(code_metrics_latest(spark, tables_dir), fitted.kept)
+    return apply_saved(spark, path, rows).select("repo", "path", "file_id", "features")
