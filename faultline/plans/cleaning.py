@@ -85,3 +85,7 @@ def numeric_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.duplicate_feature_groups(step2_rows(spark, tables_dir), SHORT_FEATURES)
+
+
+#: Distinct rows of the module table, as SQL over a view named ``module_metrics`` (a check of ``dedupe_modules``).
+DEDUPE_MODULES_SQL = "SELECT DISTINCT * FROM module_metrics"

@@ -63,3 +63,36 @@ def dataset_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_module_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = _clean(spark, tables_dir)
     return P.profile_sections(cleaned, column_roles(cleaned).features)
+
+
+# SQL over a view named ``module_metrics`` for the profiles that cleaning leaves unchanged: cleaning removes
+# repeated rows and columns, never whole rows, so counts and label rates only need the distinct rows.
+
+#: Module count per dataset.
+DATASET_COUNTS_SQL = """
+SELECT dataset, count(*) AS n_rows
+FROM (SELECT DISTINCT * FROM module_metrics)
+GROUP BY dataset
+"""
+
+#: Modules per class and each class's share.
+LABEL_DISTRIBUTION_SQL = """
+SELECT label, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS fraction
+FROM (SELECT DISTINCT * FROM module_metrics)
+GROUP BY label
+"""
+
+#: Modules per (dataset, class) with the dataset's size.
+LABEL_COUNTS_BY_DATASET_SQL = """
+SELECT dataset, label, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY dataset) AS dataset_rows
+FROM (SELECT DISTINCT * FROM module_metrics)
+GROUP BY dataset, label
+"""
+
+#: Datasets ranked by their share of defective modules.
+POSITIVE_RATE_BY_DATASET_SQL = """
+SELECT dataset, avg(label) AS defect_rate,
+       CAST(row_number() OVER (ORDER BY avg(label) DESC, dataset) AS INTEGER) AS rank
+FROM (SELECT DISTINCT * FROM module_metrics)
+GROUP BY dataset
+"""
