@@ -93,7 +93,8 @@ def _local_knn(k: int):
 def _remote_knn(k: int):
     def run(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if len(members) == 0 or len(queries) == 0:
-            return pd.DataFrame({"label": [], "vec": [], "cand": []})
+            return pd.DataFrame({"label": pd.Series([], dtype="int32"), "vec": pd.Series([], dtype=object),
+                                 "cand": pd.Series([], dtype=object)})
         mv = np.array(members["vec"].tolist(), dtype=float)
         ids = [list(x) for x in members["ids"]]
         qv = np.array(queries["vec"].tolist(), dtype=float)
@@ -139,7 +140,7 @@ def _assign(pivots: dict, slack: float = 1e-9):
                     out_cell.append(int(js))
                     out_vec.append(pdf["vec"].iloc[sel[r]])
             yield pd.DataFrame({"label": pd.Series(out_label, dtype="int32"),
-                                "cell": pd.Series(out_cell, dtype="int64"), "vec": out_vec})
+                                "cell": pd.Series(out_cell, dtype="int64"), "vec": pd.Series(out_vec, dtype=object)})
 
     return nearest, replicate
 
