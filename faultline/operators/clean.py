@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import col, double_columns, finite_or_null, INF
+from faultline.operators.quantiles import quantile_values
 
 #: Columns the cleaning job never drops or changes.
 PROTECTED = ("module_id", "dataset", "label")
@@ -115,7 +116,7 @@ def fit_cleaning(raw: DataFrame | None, deduped_finite: DataFrame, protected=PRO
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(doubles):
         aggs += [F.count(col(c)).alias(f"c{i}"), F.min(col(c)).alias(f"lo{i}"),
-                 F.max(col(c)).alias(f"hi{i}"), F.median(col(c)).alias(f"m{i}")]
+                 F.max(col(c)).alias(f"hi{i}")]
     for j, c in enumerate(others):
         aggs.append(F.count(col(c)).alias(f"o{j}"))
     stats = deduped_finite.agg(*aggs).first()
@@ -135,11 +136,15 @@ def fit_cleaning(raw: DataFrame | None, deduped_finite: DataFrame, protected=PRO
         if share > sparse_limit:
             plan.sparse[c] = share
             continue
-        plan.medians[c] = (stats[f"m{i}"], cnt)
+        plan.medians[c] = (None, cnt)
         # After filling nulls with the median the distinct values are the
         # non-null ones (the median of a one-valued column is that value).
         if stats[f"lo{i}"] == stats[f"hi{i}"]:
             plan.constant[c] = stats[f"lo{i}"]
+    # Medians only where a gap is to be filled: a full column keeps its values.
+    gaps = [c for c, (_, cnt) in plan.medians.items() if cnt < n]
+    med = quantile_values(deduped_finite, gaps, [0.5])
+    plan.medians = {c: (med[c][0] if c in med else None, cnt) for c, (_, cnt) in plan.medians.items()}
     order = {c: k for k, c in enumerate(deduped_finite.columns)}
     plan.empty.sort(key=order.get)
     return plan
@@ -198,12 +203,10 @@ def column_medians(deduped_finite: DataFrame, exclude: list[str], protected=PROT
     doubles = [c for c in double_columns(deduped_finite) if c not in protected and c not in set(exclude)]
     if not doubles:
         return deduped_finite.sparkSession.createDataFrame([], "column_name string, median double, n_values bigint")
-    stats = deduped_finite.agg(*[
-        F.struct(F.lit(c).alias("column_name"), F.median(col(c)).alias("median"),
-                 F.count(col(c)).alias("n_values")).alias(f"s{i}")
-        for i, c in enumerate(doubles)
-    ])
-    return stats.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(doubles))])))
+    counts = deduped_finite.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(doubles)]).first()
+    med = quantile_values(deduped_finite, doubles, [0.5])
+    rows = [(c, med[c][0], int(counts[f"n{i}"])) for i, c in enumerate(doubles)]
+    return deduped_finite.sparkSession.createDataFrame(rows, "column_name string, median double, n_values bigint")
 
 
 def constant_columns(imputed: DataFrame, protected=PROTECTED) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 import numpy as np
 
+from faultline.operators.quantiles import exact_quantiles
 from faultline.functions.columns import col, numeric_columns
 from faultline.operators import moments as M
 
@@ -58,17 +59,19 @@ def describe_numeric(df: DataFrame, exclude: tuple[str, ...] = ("module_id",)) -
     stats = []
     for c in cols:
         x = col(c).cast("double")
-        qs = F.percentile(x, [0.25, 0.5, 0.75])
         stats.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), qs.alias("qs"), F.max(x).alias("max"),
+            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
         ))
     wide = df.agg(*[s.alias(f"s{i}") for i, s in enumerate(stats)])
     long = wide.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(stats))])))
-    return long.select(
+    # Quartiles in bounded passes (no task gathers a whole column); p rows join back.
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy(F.col("column").alias("column_name")).agg(
+        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
+          for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    return long.join(qs, "column_name", "left").select(
         "column_name", "count", "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"), "max",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max",
     )
 
 
@@ -138,9 +141,12 @@ def correlation_pairs(df: DataFrame, features: list[str]) -> DataFrame:
 def dataset_summary(df: DataFrame, target: str = "label", size: str = "loc", complexity: str = "v_g") -> DataFrame:
     """Module count, defect rate (3 decimals, half-even), median size and complexity per dataset."""
     g = df.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("n_modules"), F.avg(col(target).cast("double")).alias("rate"),
-        F.median(col(size)).alias("loc_median"), F.median(col(complexity)).alias("vg_median"),
-    )
+        F.count(F.lit(1)).alias("n_modules"), F.avg(col(target).cast("double")).alias("rate"))
+    # Per-dataset medians in bounded passes: a dataset holding most rows is not gathered in one task.
+    med = exact_quantiles(df, [size, complexity], [0.5], groups=["dataset"]).groupBy("dataset").agg(
+        F.max(F.when(F.col("column") == size, F.col("value"))).alias("loc_median"),
+        F.max(F.when(F.col("column") == complexity, F.col("value"))).alias("vg_median"))
+    g = g.join(med, "dataset", "left")
     rank = F.row_number().over(Window.orderBy(F.desc("rate"), F.asc("dataset")))
     return g.select("dataset", "n_modules", F.bround("rate", 3).alias("defect_rate"),
                     "loc_median", "vg_median", rank.cast("int").alias("rank"))
