@@ -23,6 +23,7 @@ Should a bracket ever miss its rank, that group and column falls back to
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], group
         F.max(F.when((F.col("prev") <= r0) & (r0 < F.col("cum")), F.col("v"))).alias("v0"),
         F.max(F.when((F.col("prev") <= r1) & (r1 < F.col("cum")), F.col("v"))).alias("v1"))
     value = F.col("v0") + (pos - r0) * (F.col("v1") - F.col("v0"))
-    exact = picked.select(*keys, "prob", "n", "v0", "v1", value.alias("value"))
+    # One small row per (group, column, quantile): kept so the check below and the result share one run.
+    exact = picked.select(*keys, "prob", "n", "v0", "v1", value.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
     missed = exact.where(F.col("v0").isNull() | F.col("v1").isNull()).select(*keys).distinct()
     result = exact.where(F.col("v0").isNotNull() & F.col("v1").isNotNull()).select(*keys, "prob", "value")
     if missed.limit(1).count():
