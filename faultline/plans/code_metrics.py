@@ -63,6 +63,20 @@ def code_metrics_errors(spark: SparkSession, tables_dir: str, out_path: str | No
     return spark.read.parquet(out_path)
 
 
+def code_complexity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file version that parses: reported blocks, ``ev(g)`` and ``iv(g)`` from per-block cyclomatic complexity.
+
+    ``ev(g)`` counts the functions, methods and classes of complexity 1 (no
+    decision point); ``iv(g)`` sums the complexity of methods. Both are the
+    rollups the metrics table carries; they approximate, and are not
+    comparable with, the McCabe essential and design complexities in the
+    module table.
+    """
+    sources = read_table(spark, tables_dir, "source_files")
+    facts = CM.code_facts(sources).where(F.col("kind").isin("status", "block"))
+    return CM.complexity_rollup(facts)
+
+
 def code_metrics_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of the latest version of every (repo, path); ``error`` is set for versions that do not parse."""
     sources, m = corpus_metrics(spark, tables_dir)
@@ -75,7 +89,7 @@ def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Code-metrics columns by canonical metric name (as the metrics table names them).
-CODE_METRIC_COLUMNS = ["loc", "lOComment", "lOBlank", "locCodeAndComment", "uniq_Op",
+CODE_METRIC_COLUMNS = ["loc", "ev(g)", "iv(g)", "lOComment", "lOBlank", "locCodeAndComment", "uniq_Op",
                        "v", "d", "e", "b", "t", "l", "i"]
 
 
