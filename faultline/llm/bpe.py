@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 # Splits a text into the pieces that are merged on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 600_000
+CACHED_PAIRS = 1_000_000
 CACHED_LENGTH = 64
 
 
@@ -37,9 +39,12 @@ class BytePairCodec:
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.bytes = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in self.ranks.items()}
+        self.bytes = np.full(max(self.tokens) + 1, None, object)
+        for rank, token in self.tokens.items():
+            self.bytes[rank] = token.encode("latin-1")
         self.pieces = regex.compile(pattern)
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}  # by both ids in one number
         self.cache: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         self.reachable = {rank for token, rank in self.ranks.items() if self._merge(token) == [rank]}
@@ -64,41 +69,43 @@ class BytePairCodec:
         return [self.ranks[p] for p in parts]
 
     def _fit(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) >= 4 * CACHED_PIECES:
-                self.compatible.clear()
-            known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.compatible[left, right] = known
-        return known
+        """Whether two neighbouring tokens stay as they are when their text is merged anew."""
+        if len(self.compatible) >= CACHED_PAIRS:
+            self.compatible.clear()
+        fit = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        self.compatible[left << 32 | right] = fit
+        return fit
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece, given as Latin-1 text of its bytes."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        longest = array("i", [-1]) * len(piece)
-        tokens = self.tokens
-        for end, rank in self.automaton.iter(piece):
-            longest[end + 1 - len(tokens[rank])] = rank
-        dead = bytearray(len(piece) + 1)
+        sizes, shorter, known, length = self.sizes, self.shorter, self.compatible.get, len(piece)
+        longest = [-1] * (length + 1)
+        for end, token in self.automaton.iter(piece):
+            longest[end + 1 - sizes[token]] = token
+        dead: set[int] = set()
         out: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(piece):
+        at, token, left = 0, longest[0], -1
+        while at < length:
             while token >= 0:
-                end = at + len(tokens[token])
-                if not dead[end] and (not out or self._fit(out[-1], token)):
-                    break
-                token = self.shorter[token]
+                end = at + sizes[token]
+                if end not in dead:
+                    if left < 0:
+                        break
+                    fit = known(left << 32 | token)
+                    if fit or (fit is None and self._fit(left, token)):
+                        break
+                token = shorter[token]
             if token >= 0:
                 out.append(token)
-                at = end
-                token = longest[at] if at < len(piece) else -1
+                at, left, token = end, token, longest[end]
             elif out:
-                dead[at] = 1
+                dead.add(at)
                 token = out.pop()
-                at -= len(tokens[token])
-                token = self.shorter[token]
+                at -= sizes[token]
+                left, token = out[-1] if out else -1, shorter[token]
             else:
                 raise ValueError("the ranks lack a single byte of this text")
         return out
@@ -117,9 +124,9 @@ class BytePairCodec:
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the tokens stand for."""
-        return b"".join(map(self.bytes.__getitem__, ids))
+        return b"".join(self.bytes[ids].tolist())
 
 
 _codecs: dict[int, BytePairCodec] = {}
@@ -172,7 +179,9 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: st
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [codec.decode(x or []) for x in part.column(1).to_pylist()]
+                lists = part.column(1).fill_null([])
+                ids, bounds = lists.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(lists).to_numpy()])
+                texts = [codec.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=["id", "ids", "decoded"])
 
