@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +103,25 @@ def can_be_similar(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarra
     return possible & (slope >= 0)
 
 
-def _sketched(docs: DataFrame, id_col: str, text_col: str, once: bool) -> DataFrame:
-    """Per text: id, n_runs, set_id (null without words), sketch; with ``once`` also the text, and each set once a task."""
+def membership(sets: DataFrame) -> np.ndarray:
+    """A filter of fixed size (2^26 bits) that all given sets pass, and few others as long as those are far fewer."""
+    words = sets.groupBy(F.shiftrightunsigned("set_id", 44).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(set_id & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << 20, np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys pass a ``membership`` filter."""
+    return (bits[(keys >> np.uint64(44)).astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _sketched(docs: DataFrame, id_col: str, text_col: str, wanted: Broadcast | None = None) -> DataFrame:
+    """Per text: id, n_runs, set_id (null without words) and sketch.
+
+    With ``wanted`` (a ``membership`` filter) also the text, but only for sets that pass, and once per task.
+    """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +138,22 @@ def _sketched(docs: DataFrame, id_col: str, text_col: str, once: bool) -> DataFr
                     starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
                     flat = np.concatenate(filled)
                     keys[full] = mix(np.add.reduceat(flat, starts) ^ mix(np.add.reduceat(mix(flat), starts)))
-                    sketches[full] = [x.tobytes() for x in registers(filled)]
+                    if wanted is not None:
+                        pass_ = passes(wanted.value, keys[full])
+                        full = [k for k in full[pass_] if not (keys[k] in seen or seen.add(keys[k]))]
+                        filled = [sets[k] for k in full]
+                    if filled:
+                        sketches[full] = [x.tobytes() for x in registers(filled)]
                 part = batch.slice(words.first, len(sets))
                 columns = [part.column(0), pa.array(sizes), pa.array(keys.view(np.int64), mask=sizes == 0),
                            pa.array(sketches, pa.binary())]
                 names = ["id", "n_runs", "set_id", "sketch"]
-                if once:
-                    new = [k for k in full if not (keys[k] in seen or seen.add(keys[k]))]
-                    columns, names = [c.take(pa.array(new, pa.int64())) for c in (*columns, part.column(1))], [*names, "text"]
+                if wanted is not None:
+                    columns, names = [c.take(pa.array(full, pa.int64())) for c in (*columns, part.column(1))], [*names, "text"]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, n_runs long, set_id long, sketch binary" + ", text string" * once)
+    return source.mapInArrow(run, f"id {kind}, n_runs long, set_id long, sketch binary" + ", text string" * (wanted is not None))
 
 
 def _bands(sketched: DataFrame) -> DataFrame:
@@ -190,14 +212,15 @@ def compare_blocks(group: pd.DataFrame) -> pd.DataFrame:
 
 def _labelled(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """A row per document (id, n_runs, set_id), and the least id (component_id) for every set that has others or copies."""
-    rows = stored(_sketched(docs, id_col, text_col, once=False))
+    rows = stored(_sketched(docs, id_col, text_col))
     bands = _bands(rows)
     shared = stored(bands.groupBy("band").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c")).where("b <> c")
                     .select("band", "b"))
     near = bands.join(shared, "band").select(F.col("set_id").alias("a"), "b")
     clusters = stored(connected_components(near).withColumnsRenamed({"node": "set_id", "component": "cluster"}))
 
-    texts = _sketched(docs, id_col, text_col, once=True).drop("id")
+    wanted = docs.sparkSession.sparkContext.broadcast(membership(clusters))
+    texts = _sketched(docs, id_col, text_col, wanted).drop("id")
     members = stored(texts.join(clusters, "set_id").dropDuplicates(["set_id"]))
     weight = F.col("n_runs") + 64
     blocks = stored(members.groupBy("cluster").agg(F.ceil(F.sum(weight) / BLOCK_WEIGHT).cast("int").alias("blocks")))
@@ -206,8 +229,7 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, D
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      "set_id", "n_runs", "sketch", "text"))
-    links = dealt.groupBy("cluster", "i", "j").applyInPandas(
-        lambda group: compare_blocks(group), "a long, b long")
+    links = dealt.groupBy("cluster", "i", "j").applyInPandas(compare_blocks, "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "set_id")
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("n"))
