@@ -38,6 +38,7 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
 WELL_FILLED = 0.995
+MOST_TASKS = 10_000
 
 Bins = list[list[int]]
 
@@ -103,7 +104,7 @@ def _bins(numbers: np.ndarray) -> Bins:
     return [x.tolist() for x in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1)] if len(order) else []
 
 
-def _epoch(state: DataFrame, length: int, epoch: int) -> DataFrame:
+def _epoch(state: DataFrame, length: int, epoch: int, tasks: int) -> DataFrame:
     """One epoch of every island; ``best`` holds the packing of the island before it, if any."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -117,7 +118,8 @@ def _epoch(state: DataFrame, length: int, epoch: int) -> DataFrame:
         return pd.DataFrame({"problem": [row.problem], "island": [row.island], "keys": [row["keys"]], "sizes": [row.sizes],
                              "best": [best.tobytes()], "n_bins": [len(bins)]})
 
-    return state.groupBy("problem", "island").applyInPandas(run, _STATE)
+    # Few bytes but much work per island: without a count of their own, islands would share a few tasks.
+    return state.repartition(tasks, "problem", "island").groupBy("problem", "island").applyInPandas(run, _STATE)
 
 
 _STATE = "problem long, island int, keys binary, sizes binary, best binary, n_bins int"
@@ -138,7 +140,7 @@ def _pack_round(pieces: DataFrame, length: int, problems: int, turn: int) -> Dat
         if epoch:  # each island keeps its own packing and gets that of its neighbour
             moved = state.withColumn("island", ((F.col("island") + 1) % ISLANDS).cast("int"))
             state = state.unionByName(moved)
-        state = stored(_epoch(state, length, epoch))
+        state = stored(_epoch(state, length, epoch, min(problems * ISLANDS, MOST_TASKS)))
     best = state.groupBy("problem").agg(F.min_by(F.struct("keys", "sizes", "best"), F.struct("n_bins", "island")).alias("b"))
 
     def open_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
