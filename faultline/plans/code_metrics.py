@@ -57,7 +57,7 @@ def code_metrics_errors(spark: SparkSession, tables_dir: str, out_path: str | No
     if out_path is None:
         base = checkpoint_dir(spark)
         if base is None:
-            return bad
+            raise ValueError("name an out_path, or set spark.checkpoint.dir, for the quarantine table")
         out_path = os.path.join(base, f"code-quarantine-{uuid.uuid4().hex}")
     bad.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
@@ -79,8 +79,8 @@ def code_complexity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_metrics_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of the latest version of every (repo, path); ``error`` is set for versions that do not parse."""
-    sources, m = corpus_metrics(spark, tables_dir)
-    return CM.metrics_table(sources, m)
+    sources = read_table(spark, tables_dir, "source_files")
+    return CM.metrics_table(sources, CM.file_metrics(CM.code_facts(CM.current_sources(sources))))
 
 
 def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
