@@ -2,23 +2,22 @@
 
 ``F.percentile`` / ``F.median`` are exact but merge every distinct value of a
 column (or of a group) in one final aggregate: a continuous column with
-billions of rows does not fit one task. Here the exact answer comes from
-three bounded passes:
-
-1. An approximate sketch (``percentile_approx``, rank error at most
-   ``n / accuracy``) brackets each wanted rank between two values lo and hi.
-2. One pass counts the rows below lo and counts each distinct value inside
-   [lo, hi]; rows above hi are dropped. The grouping keys are (group, column,
-   quantile, value or "below"), so partial aggregation collapses them before
-   the shuffle, hot values included.
-3. A running count over the bracket values (about ``4 n / accuracy`` of them
-   per group and quantile) finds the values at ranks floor(p (n - 1)) and
-   ceil(p (n - 1)); the result interpolates between them, as ``F.percentile``
-   does.
+billions of rows does not fit one task. Here each wanted rank is closed in:
+
+1. An approximate sketch (``percentile_approx``) brackets the rank between two
+   values lo and hi.
+2. One pass counts the rows below lo, and the rows and distinct values inside
+   the bracket. While a bracket holds more distinct values than one task should
+   sort, a sketch of its inside narrows it, by a factor of hundreds each time.
+3. The values inside the last brackets are counted and a running count finds
+   those at ranks floor(p (n - 1)) and ceil(p (n - 1)); the result interpolates
+   between them, as ``F.percentile`` does.
+
+The brackets are a small table, one row per group, column and quantile. It is
+sent to the rows when its size allows it, so that all counts combine before
+the shuffle and the long table itself never moves.
 
 Nulls and NaN are ignored (callers turn non-finite values into nulls first).
-Should a bracket ever miss its rank, that group and column falls back to
-``F.percentile``.
 """
 
 from __future__ import annotations
@@ -31,6 +30,11 @@ from faultline.functions.columns import col
 
 #: Sketch accuracy: the rank error of the bracket is at most n / ACCURACY.
 ACCURACY = 10_000
+#: Distinct values of one bracket that a task sorts, and the steps that a wider bracket is divided into.
+MOST_VALUES = 1_000_000
+GRID = 500
+#: Brackets sent to every task; each is a row of a few dozen bytes.
+MOST_SENT = 100_000
 
 
 def _long(df: DataFrame, columns: list[str], groups: list[str]) -> DataFrame:
@@ -40,8 +44,17 @@ def _long(df: DataFrame, columns: list[str], groups: list[str]) -> DataFrame:
             .where(F.col("v").isNotNull() & ~F.isnan("v")))
 
 
+def _kept(small: DataFrame) -> DataFrame:
+    """A table of a row per group, column and quantile, stored since several passes read it."""
+    return small.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _sent(brackets: DataFrame) -> DataFrame:
+    return F.broadcast(brackets) if brackets.count() <= MOST_SENT else brackets
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], groups: list[str] | None = None,
-                    accuracy: int = ACCURACY) -> DataFrame:
+                    accuracy: int = ACCURACY, most_values: int = MOST_VALUES) -> DataFrame:
     """Rows (groups..., column, prob, value): the quantile interpolated at position p (n - 1).
 
     ``value`` is null for a group and column with no non-null value.
@@ -52,43 +65,50 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], group
         return spark.createDataFrame([], ", ".join([f"`{g}` string" for g in groups]
                                                    + ["column string", "prob double", "value double"]))
     long = _long(df, columns, groups)
-    delta = 2.0 / accuracy
-    bracket_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    idx = {q: i for i, q in enumerate(bracket_probs)}
-    sketch = long.groupBy(*groups, "column").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", bracket_probs, accuracy).alias("qs"))
-    brackets = sketch.select(*groups, "column", "n", F.explode(F.array(*[
-        F.struct(F.lit(float(p)).alias("prob"),
-                 F.element_at("qs", idx[min(1.0, max(0.0, p - delta))] + 1).alias("lo"),
-                 F.element_at("qs", idx[min(1.0, max(0.0, p + delta))] + 1).alias("hi"))
-        for p in probs])).alias("b")).select(*groups, "column", "n", "b.prob", "b.lo", "b.hi")
-    # One row per (group, column, quantile): the count of these is bounded by the
-    # number of groups, so the join shuffles by its keys like any equi-join.
     keys = [*groups, "column"]
-    tagged = long.join(brackets, keys).where(F.col("v") <= F.col("hi"))
-    below = F.col("v") < F.col("lo")
-    counted = (tagged.groupBy(*keys, "prob", "n", F.when(~below, F.col("v")).alias("v"))
-               .agg(F.count(F.lit(1)).alias("cnt")))
-    order = Window.partitionBy(*keys, "prob").orderBy(F.col("v").asc_nulls_first())
-    walked = counted.withColumn("cum", F.sum("cnt").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    pos = F.col("prob") * (F.col("n") - 1)
-    r0, r1 = F.floor(pos), F.ceil(pos)
-    at = walked.where(F.col("v").isNotNull()).withColumn("prev", F.col("cum") - F.col("cnt"))
-    picked = at.groupBy(*keys, "prob", "n").agg(
-        F.max(F.when((F.col("prev") <= r0) & (r0 < F.col("cum")), F.col("v"))).alias("v0"),
-        F.max(F.when((F.col("prev") <= r1) & (r1 < F.col("cum")), F.col("v"))).alias("v1"))
-    value = F.col("v0") + (pos - r0) * (F.col("v1") - F.col("v0"))
-    # One small row per (group, column, quantile): kept so the check below and the result share one run.
-    exact = picked.select(*keys, "prob", "n", "v0", "v1", value.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
-    missed = exact.where(F.col("v0").isNull() | F.col("v1").isNull()).select(*keys).distinct()
-    result = exact.where(F.col("v0").isNotNull() & F.col("v1").isNotNull()).select(*keys, "prob", "value")
-    if missed.limit(1).count():
-        fallback = (long.join(missed, keys).groupBy(*keys)
-                    .agg(F.percentile("v", [float(p) for p in probs]).alias("qs"))
-                    .select(*keys, F.posexplode("qs").alias("i", "value"))
-                    .withColumn("prob", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1))
-                    .select(*keys, "prob", "value"))
-        result = result.unionByName(fallback)
+    delta = 2.0 / accuracy
+    ends = [(max(0.0, p - delta), min(1.0, p + delta)) for p in probs]
+    ends_at = sorted({e for pair in ends for e in pair})
+    sketch = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", ends_at, accuracy).alias("qs"))
+    brackets = _kept(sketch.select(*keys, "n", F.inline(F.array(*[
+        F.struct(F.lit(float(p)).alias("prob"), F.col("qs")[ends_at.index(lo)].alias("lo"), F.col("qs")[ends_at.index(hi)].alias("hi"))
+        for p, (lo, hi) in zip(probs, ends)]))))
+    below, inside = F.col("v") < F.col("lo"), F.col("v").between(F.col("lo"), F.col("hi"))
+    first = F.floor(F.col("prob") * (F.col("n") - 1))
+    last = F.ceil(F.col("prob") * (F.col("n") - 1))
+    bracket = [*keys, "n", "prob", "lo", "hi"]
+    while True:
+        tagged = long.join(_sent(brackets), keys)
+        counts = _kept(tagged.groupBy(*bracket).agg(
+            F.count_if(below).alias("below"), F.count_if(inside).alias("inside"),
+            F.approx_count_distinct(F.when(inside, F.col("v"))).alias("distinct")))
+        missed = (first < F.col("below")) | (last >= F.col("below") + F.col("inside"))
+        wide = counts.where(missed | (F.col("distinct") > most_values))
+        if not wide.limit(1).count():
+            break
+        # A sketch that missed its rank starts again from the whole column; its next bracket is cut from a finer grid.
+        again = wide.withColumn("from", F.when(missed, F.lit(float("-inf"))).otherwise(F.col("lo"))) \
+            .withColumn("to", F.when(missed, F.lit(float("inf"))).otherwise(F.col("hi"))) \
+            .withColumn("before", F.when(missed, F.lit(0)).otherwise(F.col("below"))) \
+            .select(*keys, "n", "prob", "from", "to", "before")
+        grid = (long.join(_sent(again), keys).where(F.col("v").between(F.col("from"), F.col("to")))
+                .groupBy(*keys, "n", "prob", "before").agg(
+                    F.count(F.lit(1)).alias("m"), F.percentile_approx("v", [i / GRID for i in range(GRID + 1)], ACCURACY).alias("qs")))
+        at = lambda rank, shift: F.least(F.lit(GRID), F.greatest(F.lit(0), F.floor(
+            (rank - F.col("before")) / F.col("m") * GRID).cast("int") + shift))
+        narrowed = grid.select(*keys, "n", "prob", F.element_at("qs", at(first, -2) + 1).alias("lo"),
+                               F.element_at("qs", at(last, 3) + 1).alias("hi"))
+        good = counts.where(~missed & (F.col("distinct") <= most_values)).select(*bracket)
+        brackets = _kept(good.select(*keys, "n", "prob", "lo", "hi").unionByName(narrowed))
+    values = (tagged.where(inside).groupBy(*keys, "prob", "v").agg(F.count(F.lit(1)).alias("cnt"))
+              .join(counts.select(*keys, "prob", "n", "below"), [*keys, "prob"]))
+    order = Window.partitionBy(*keys, "prob").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    upto = values.withColumn("upto", F.col("below") + F.sum("cnt").over(order)).withColumn("from", F.col("upto") - F.col("cnt"))
+    picked = upto.groupBy(*keys, "prob", "n").agg(
+        F.max(F.when((F.col("from") <= first) & (first < F.col("upto")), F.col("v"))).alias("v0"),
+        F.max(F.when((F.col("from") <= last) & (last < F.col("upto")), F.col("v"))).alias("v1"))
+    part = F.col("prob") * (F.col("n") - 1) - first
+    result = picked.select(*keys, "prob", (F.col("v0") + part * (F.col("v1") - F.col("v0"))).alias("value"))
     # Groups and columns without values still get a row with a null value.
     wanted = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("prob")) for c in columns for p in probs])
     present = df.select(*groups).distinct() if groups else spark.range(1)

@@ -45,3 +45,14 @@ def test_grouped_matches_percentile(frame):
 def test_worked_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "x double")
     assert quantile_values(df, ["x"], [0.25, 0.5, 0.75])["x"] == [1.75, 3.0, 5.5]
+
+
+def test_wide_brackets_are_narrowed(frame):
+    """Brackets of a few values force several rounds; a sketch that misses its rank starts again."""
+    probs = [0.0, 0.1, 0.5, 1.0]
+    got = {(r["g"], r["column"], r["prob"]): r["value"] for r in exact_quantiles(
+        frame, ["a", "b", "c"], probs, groups=["g"], accuracy=20, most_values=40).collect()}
+    exp = frame.groupBy("g").agg(*[F.percentile(c, probs).alias(c) for c in "abc"]).collect()
+    for r in exp:
+        for c in "abc":
+            assert [got[r["g"], c, p] for p in probs] == pytest.approx(list(r[c]), abs=1e-12)
