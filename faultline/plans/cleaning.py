@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import clean as C
 from faultline.operators.features import column_roles
+from faultline.session import output_folder
 from faultline.sources.tables import SHORT_FEATURES, read_module_metrics, write_parquet_table
 
 
@@ -26,16 +27,20 @@ def cleaned_modules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.
     return cleaned.persist(StorageLevel.MEMORY_AND_DISK), plan
 
 
-def run_cleaning(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Clean, write the cleaned table (overwriting) and return the per-step report."""
-    raw = read_module_metrics(spark, tables_dir)
-    cleaned, plan = C.clean_table(raw, count_input=True)
-    write_parquet_table(cleaned, out_path)
-    return plan.report(spark)
+def write_cleaned(raw: DataFrame, out_dir: str, protected: tuple[str, ...] = C.PROTECTED) -> DataFrame:
+    """Cleans ``raw`` and writes ``cleaned`` and ``report`` under ``out_dir``, overwriting; returns the written table."""
+    spark = raw.sparkSession
+    rows = C.null_non_finite(C.drop_duplicate_rows(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    plan = C.fit_cleaning(raw, rows, protected)
+    write_parquet_table(C.apply_cleaning(rows, plan), f"{out_dir}/cleaned")
+    write_parquet_table(plan.report(spark), f"{out_dir}/report")
+    rows.unpersist()
+    return spark.read.parquet(f"{out_dir}/cleaned")
 
 
-def clean_module_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_modules(spark, tables_dir)[0]
+def clean_module_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning job: writes the cleaned module table and the report of what each step removed."""
+    return write_cleaned(read_module_metrics(spark, tables_dir), output_folder(spark, "clean-modules", out_dir))
 
 
 def dedupe_modules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,6 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | No
     return d
 
 
+def output_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """``given``, or a fresh folder for a job's tables under the shared checkpoint folder; fails where neither is named."""
+    if given:
+        return given
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise ValueError(f"name an output folder for {name}, or set spark.checkpoint.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors never replay its lineage.
 
