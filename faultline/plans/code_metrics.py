@@ -8,16 +8,14 @@ text) and every metric is an aggregate over them.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import code_metrics as CM
-from faultline.session import checkpoint_dir
-from faultline.sources.tables import read_table
+from faultline.session import output_folder
+from faultline.sources.tables import SOURCE_FILES_SCHEMA, read_table, table_path
+from faultline.streaming.latest import upsert_latest
 
 
 def corpus_metrics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -54,11 +52,7 @@ def code_metrics_errors(spark: SparkSession, tables_dir: str, out_path: str | No
     """
     sources, m = corpus_metrics(spark, tables_dir)
     bad = CM.unparsable(sources, m)
-    if out_path is None:
-        base = checkpoint_dir(spark)
-        if base is None:
-            raise ValueError("name an out_path, or set spark.checkpoint.dir, for the quarantine table")
-        out_path = os.path.join(base, f"code-quarantine-{uuid.uuid4().hex}")
+    out_path = output_folder(spark, "code-quarantine", out_path)
     bad.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -83,6 +77,18 @@ def code_metrics_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CM.metrics_table(sources, CM.file_metrics(CM.code_facts(CM.current_sources(sources))))
 
 
+def code_metrics_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source-file version with its metrics, or with the error that keeps it from being measured."""
+    return CM.corpus_table(read_table(spark, tables_dir, "source_files"))
+
+
+def code_metrics_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored table of the latest metrics per file, kept up to date while ``source_files`` arrives as a stream."""
+    # The braces make the path a pattern, which a stream takes for a single file as well as for a folder of files.
+    arrivals = spark.readStream.schema(SOURCE_FILES_SCHEMA).parquet(table_path(tables_dir, "{source_files}"))
+    return upsert_latest(arrivals, output_folder(spark, "latest-metrics", out_dir))
+
+
 def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository, over latest versions: files, unparsable files, total and median size, median vocabulary."""
     return CM.repo_summary(code_metrics_latest(spark, tables_dir))
@@ -117,8 +123,8 @@ def scale_code_metrics_with_saved_preprocessor(spark: SparkSession, tables_dir:
     or a fresh folder under the shared checkpoint folder), then reloaded and
     applied without refitting.
     """
-    from faultline.plans.preprocessing import apply_saved, default_model_path, preprocessing, save_preprocessor
+    from faultline.plans.preprocessing import apply_saved, preprocessing, save_preprocessor
     fitted = preprocessing(spark, tables_dir)
-    path = save_preprocessor(fitted.model, model_path or default_model_path(spark))
+    path = save_preprocessor(fitted.model, output_folder(spark, "preprocessor", model_path))
     rows = code_metrics_as_modules(code_metrics_latest(spark, tables_dir), fitted.kept)
     return apply_saved(spark, path, rows).select("repo", "path", "file_id", "features")
