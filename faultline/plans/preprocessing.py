@@ -27,7 +27,7 @@ from faultline.operators.scale import IqrScaler, PruningRecord, TrainMedianImput
 from faultline.operators.split import TEST, TRAIN, stratified_split
 from faultline.plans.cleaning import cleaned_modules
 from faultline.operators.smote import smote
-from faultline.session import checkpoint_dir, cut_lineage
+from faultline.session import cut_lineage, output_folder
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -73,7 +73,7 @@ class FittedPreprocessing:
 
     @property
     def kept(self) -> list[str]:
-        return self.pruning.kept
+        return saved_features(self.model)
 
     @property
     def imputer(self) -> TrainMedianImputerModel:
@@ -137,14 +137,6 @@ def saved_audit(model: PipelineModel) -> list[tuple]:
     return first.audit_rows() if isinstance(first, PruningRecord) else []
 
 
-def default_model_path(spark: SparkSession) -> str:
-    """A fresh folder for this run under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError("no spark.checkpoint.dir configured: pass a model path")
-    return os.path.join(base, f"preprocessor-{uuid.uuid4().hex}")
-
-
 # ---------------------------------------------------------------- queries
 
 
@@ -212,13 +204,19 @@ def null_counts_by_split(split: SplitModules, features: list[str]) -> DataFrame:
     return g.select("split", F.inline(cells))
 
 
-def require_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Null counts per split and kept feature; raises when any is non-zero."""
+def require_complete(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Null counts per split and kept feature, written to ``out_path``; then fails if any is not zero."""
     fitted = preprocessing(spark, tables_dir)
-    counts = null_counts_by_split(fitted.split, fitted.kept).persist()
-    bad = counts.where(F.col("n_null") > 0).limit(1).collect()
+    return write_complete(null_counts_by_split(fitted.split, fitted.kept), output_folder(spark, "null-counts", out_path))
+
+
+def write_complete(counts: DataFrame, path: str) -> DataFrame:
+    """Writes null counts and returns them, or fails after writing when a feature has missing values."""
+    counts.write.mode("overwrite").parquet(path)
+    counts = counts.sparkSession.read.parquet(path)
+    bad = counts.where(F.col("n_null") > 0).first()
     if bad:
-        raise ValueError(f"missing values before scaling: {bad[0]['split']}.{bad[0]['feature']}")
+        raise ValueError(f"{bad['feature']} has {bad['n_null']} missing values in the {bad['split']} rows; see {path}")
     return counts
 
 
@@ -252,7 +250,7 @@ def apply_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFr
 
 def apply_saved_preprocessor(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     fitted = preprocessing(spark, tables_dir)
-    path = save_preprocessor(fitted.model, model_path or default_model_path(spark))
+    path = save_preprocessor(fitted.model, output_folder(spark, "preprocessor", model_path))
     test = fitted.split.test.select("module_id", "label", *[col(c) for c in fitted.kept])
     return apply_saved(spark, path, test).select("module_id", "label", "features")
 
@@ -287,8 +285,12 @@ class ModelInputs:
         return self.rows.where(F.col("split") == TEST)
 
 
-def model_inputs(spark: SparkSession, tables_dir: str, seed: int = SEED) -> ModelInputs:
-    fitted = preprocessing(spark, tables_dir)
+def model_inputs(spark: SparkSession, tables_dir: str, seed: int = SEED, model_path: str | None = None) -> ModelInputs:
+    """Model-ready rows by a preprocessor fitted here, or by the saved one at ``model_path``."""
+    if model_path:
+        fitted = FittedPreprocessing(split_modules(spark, tables_dir), None, load_preprocessor(model_path))
+    else:
+        fitted = preprocessing(spark, tables_dir)
     train = oversample(fitted, seed=seed).select("row_id", F.lit(TRAIN).alias("split"), "label", "is_synthetic",
                                                  "features")
     test = fitted.scaled.where(F.col("split") == TEST).select(
@@ -307,16 +309,6 @@ def balance_report(split: SplitModules, resampled: DataFrame, n_features: int) -
             .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_features", F.lit(n_features).cast("int")))
 
 
-def run_preprocessing(spark: SparkSession, tables_dir: str, out_dir: str, model_path: str | None = None) -> DataFrame:
-    """The job: write train and test tables (and optionally the preprocessor); return the balance report."""
-    inputs = model_inputs(spark, tables_dir)
-    inputs.train.write.mode("overwrite").parquet(os.path.join(out_dir, "train"))
-    inputs.test.write.mode("overwrite").parquet(os.path.join(out_dir, "test"))
-    if model_path:
-        save_preprocessor(inputs.fitted.model, model_path)
-    return balance_report(inputs.fitted.split, inputs.train, len(inputs.features))
-
-
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oversample(preprocessing(spark, tables_dir))
 
@@ -329,8 +321,21 @@ def fit_resample_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_inputs(spark, tables_dir).train.select("row_id", "label", "is_synthetic", "features")
 
 
-def prepare_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_inputs(spark, tables_dir).rows
+def prepare_model_inputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         model_path: str | None = None) -> DataFrame:
+    """The preprocessing job: writes ``train``, ``test`` and ``balance`` under ``out_dir`` and returns train and test rows.
+
+    The fitted preprocessor is saved too if ``model_path`` is given.
+    """
+    out_dir = output_folder(spark, "model-inputs", out_dir)
+    inputs = model_inputs(spark, tables_dir)
+    inputs.train.write.mode("overwrite").parquet(f"{out_dir}/train")
+    inputs.test.write.mode("overwrite").parquet(f"{out_dir}/test")
+    train, test = spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/test")
+    balance_report(inputs.fitted.split, train, len(inputs.features)).write.mode("overwrite").parquet(f"{out_dir}/balance")
+    if model_path:
+        save_preprocessor(inputs.fitted.model, model_path)
+    return train.unionByName(test)
 
 
 def split_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
