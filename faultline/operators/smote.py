@@ -11,21 +11,21 @@ Exact neighbour search never compares all pairs:
 1. Rows are collapsed to distinct vectors (keeping the ``k + 1`` smallest keys
    of each, via a window limit that Spark applies map-side). A vector repeated
    by a third of the table is one row from here on.
-2. Distinct vectors are assigned to the cell of their nearest pivot (pivots
-   are hashed picks, ~``cell_size`` vectors per cell); each cell finds local
-   neighbours with NumPy.
-3. A vector is sent to another cell only when the distance from it to that
-   cell's Voronoi region (the bisector bound) is within its current k-th
-   distance; the receiving cell answers those queries. Merging local and
-   remote candidates gives the exact k nearest.
-
-``approx=True`` stops after step 2 with several independent pivot sets
-(locality-sensitive buckets), for classes too large for exact search.
+2. A tree of axis-parallel cuts, grown on a hashed sample, deals the distinct
+   vectors into cells of about ``cell_size``; each cell finds local neighbours
+   with NumPy. A vector finds its cell by walking down the tree.
+3. A vector is sent on to the other cells that the ball of its current k-th
+   distance reaches, which the same walk finds; the receiving cells answer
+   those queries. Merging local and remote candidates gives the exact k nearest.
+
+``approx=True`` stops after step 2 with several trees of random axes (buckets
+of near vectors), for classes too large for exact search.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,11 @@ CAND = T.ArrayType(T.StructType([
     T.StructField("d", T.DoubleType()), T.StructField("id", T.LongType()),
     T.StructField("vec", T.ArrayType(T.DoubleType())),
 ]))
-MAX_PIVOT_BYTES = 32 << 20
+#: Sampled vectors per cell that the tree is grown on, and their greatest number.
+SAMPLE_PER_CELL = 8
+MAX_SAMPLE = 1 << 18
+#: Rows whose distances to a cell's members are held at a time.
+ROWS_AT_A_TIME = 512
 
 
 def _sqdist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -79,10 +83,11 @@ def _local_knn(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         vecs = np.array(pdf["vec"].tolist(), dtype=float)
         ids = [list(x) for x in pdf["ids"]]
-        d = _sqdist(vecs, vecs)
         cand, theta = [], []
         for r in range(len(pdf)):
-            pairs = _top_pairs(d[r], ids, vecs, k, skip=r)
+            if r % ROWS_AT_A_TIME == 0:
+                d = _sqdist(vecs[r:r + ROWS_AT_A_TIME], vecs)
+            pairs = _top_pairs(d[r % ROWS_AT_A_TIME], ids, vecs, k, skip=r)
             cand.append(_cands(pairs, vecs))
             theta.append(math.sqrt(pairs[-1][0]) if len(pairs) >= k else math.inf)
         return pd.DataFrame({"label": pdf["label"], "cell": pdf["cell"], "vec": pdf["vec"], "ids": pdf["ids"],
@@ -98,65 +103,90 @@ def _remote_knn(k: int):
         mv = np.array(members["vec"].tolist(), dtype=float)
         ids = [list(x) for x in members["ids"]]
         qv = np.array(queries["vec"].tolist(), dtype=float)
-        d = _sqdist(qv, mv)
-        cand = [_cands(_top_pairs(d[r], ids, mv, k, skip=None), mv) for r in range(len(queries))]
+        cand = [_cands(_top_pairs(d, ids, mv, k, skip=None), mv) for at in range(0, len(qv), ROWS_AT_A_TIME)
+                for d in _sqdist(qv[at:at + ROWS_AT_A_TIME], mv)]
         return pd.DataFrame({"label": queries["label"], "vec": queries["vec"], "cand": cand})
     return run
 
 
-def _assign(pivots: dict, slack: float = 1e-9):
-    """Nearest-pivot cell of each vector; with ``replicate`` also the cells its k-th ball may reach."""
+class CellTree:
+    """Cells of near vectors: a binary tree of cuts, each at the median of a sample along one axis."""
+
+    def __init__(self, sample: np.ndarray, leaf: int, rng: np.random.Generator | None = None):
+        self.nodes: list[tuple[int, float, int, int]] = []
+        self.cells = 0
+        self.rng = rng
+        self.root = self._grow(sample, leaf)
+
+    def _grow(self, sample: np.ndarray, leaf: int) -> int:
+        """Number of the node made from these vectors; leaves are negative."""
+        spread = np.ptp(sample, axis=0) if len(sample) > leaf else np.zeros(1)
+        if not spread.any():
+            self.cells += 1
+            return -self.cells
+        axis = int(np.argmax(spread) if self.rng is None else self.rng.choice(np.flatnonzero(spread)))
+        values = np.unique(sample[:, axis])
+        cut = min(max(float(np.median(sample[:, axis])), float(values[1])), float(values[-1]))
+        low = sample[:, axis] < cut
+        node = len(self.nodes)
+        self.nodes.append((axis, cut, 0, 0))
+        self.nodes[node] = (axis, cut, self._grow(sample[low], leaf), self._grow(sample[~low], leaf))
+        return node
+
+    def find(self, vectors: np.ndarray, reach: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells with the positions of the vectors in them, or of those whose ball of radius ``reach`` touches them."""
+        open_ = [(self.root, np.arange(len(vectors)))]
+        while open_:
+            node, rows = open_.pop()
+            if not len(rows):
+                continue
+            if node < 0:
+                yield -node, rows
+                continue
+            axis, cut, low, high = self.nodes[node]
+            x = vectors[rows, axis]
+            if reach is None:
+                open_ += [(low, rows[x < cut]), (high, rows[x >= cut])]
+            else:
+                open_ += [(low, rows[x - reach[rows] <= cut]), (high, rows[x + reach[rows] >= cut])]
+
+
+def _assign(trees: dict[int, CellTree], slack: float = 1e-9):
+    """Two steps over batches of vectors: their own cell, and the other cells that their k-th ball may reach."""
     def nearest(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            cells = np.zeros(len(pdf), dtype=np.int64)
-            labels = pdf["label"].to_numpy()
+            cells, labels = np.zeros(len(pdf), dtype=np.int64), pdf["label"].to_numpy()
             for c in np.unique(labels):
-                sel = labels == c
-                v = np.array(pdf.loc[sel, "vec"].tolist(), dtype=float)
-                cells[sel] = np.argmin(_sqdist(v, pivots[int(c)]), axis=1)
+                own = np.flatnonzero(labels == c)
+                for cell, rows in trees[int(c)].find(np.array(pdf["vec"].iloc[own].tolist(), dtype=float)):
+                    cells[own[rows]] = cell
             yield pdf.assign(cell=cells)
 
     def replicate(batches):
         for pdf in batches:
-            out_label, out_cell, out_vec = [], [], []
             labels = pdf["label"].to_numpy()
             for c in np.unique(labels):
-                sel = np.where(labels == c)[0]
-                piv = pivots[int(c)]
-                v = np.array(pdf["vec"].iloc[sel].tolist(), dtype=float)
-                own = pdf["cell"].to_numpy()[sel]
-                theta = pdf["theta"].to_numpy()[sel]
-                dq = _sqdist(v, piv)
-                d_own = dq[np.arange(len(sel)), own]
-                pp = np.sqrt(_sqdist(piv[own], piv))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    lb = np.where(pp > 0, (dq - d_own[:, None]) / (2 * pp), 0.0)
-                reach = (lb <= theta[:, None] * (1 + slack) + slack)
-                reach[np.arange(len(sel)), own] = False
-                for r, js in zip(*np.nonzero(reach)):
-                    out_label.append(int(c))
-                    out_cell.append(int(js))
-                    out_vec.append(pdf["vec"].iloc[sel[r]])
-            yield pd.DataFrame({"label": pd.Series(out_label, dtype="int32"),
-                                "cell": pd.Series(out_cell, dtype="int64"), "vec": pd.Series(out_vec, dtype=object)})
+                part = pdf[labels == c]
+                vectors, own = np.array(part["vec"].tolist(), dtype=float), part["cell"].to_numpy()
+                for cell, rows in trees[int(c)].find(vectors, part["theta"].to_numpy() * (1 + slack) + slack):
+                    rows = rows[own[rows] != cell]
+                    if not len(rows):
+                        continue
+                    yield pd.DataFrame({"label": np.full(len(rows), c, np.int32), "cell": np.full(len(rows), cell, np.int64),
+                                        "vec": part["vec"].iloc[rows].tolist()})
 
     return nearest, replicate
 
 
-def _pivots(vecs: DataFrame, seed: int, cell_size: int, purpose: str) -> dict[int, np.ndarray]:
-    """Hashed picks of about one pivot per ``cell_size`` distinct vectors, per class (size-checked)."""
-    counts = {r["label"]: r["count"] for r in vecs.groupBy("label").count().collect()}
+def _trees(vecs: DataFrame, seed: int, cell_size: int, purpose: str, random_axes: int | None = None) -> dict[int, CellTree]:
+    """A tree for each class, grown on hashed picks of its distinct vectors."""
     out = {}
-    for c, n in counts.items():
-        m = max(1, math.ceil(n / cell_size))
-        dim = len(vecs.where(F.col("label") == c).select("vec").first()["vec"])
-        m = min(m, max(1, MAX_PIVOT_BYTES // (8 * max(dim, 1))))
-        rows = (vecs.where(F.col("label") == c)
-                .withColumn("__h", hash_hex(seed, purpose, F.col("ids")[0]))
-                .orderBy("__h").limit(m).select("vec").collect())
-        out[int(c)] = np.array([r["vec"] for r in rows], dtype=float)
+    for c, n in ((r["label"], r["count"]) for r in vecs.groupBy("label").count().collect()):
+        picks = min(MAX_SAMPLE, max(1, SAMPLE_PER_CELL * n // cell_size))
+        rows = (vecs.where(F.col("label") == c).select("vec", hash_hex(seed, purpose, F.col("ids")[0]).alias("h"))
+                .orderBy("h").limit(picks).select("vec").collect())
+        rng = None if random_axes is None else np.random.default_rng([seed, random_axes])
+        out[int(c)] = CellTree(np.array([r["vec"] for r in rows], dtype=float), SAMPLE_PER_CELL, rng)
     return out
 
 
@@ -178,8 +208,7 @@ def vector_neighbours(rows: DataFrame, key: str = "row_id", target: str = "label
     if approx:
         parts = []
         for t in range(tables):
-            piv = _pivots(vecs, seed, cell_size, f"pivot{t}")
-            nearest, _ = _assign(piv)
+            nearest, _ = _assign(_trees(vecs, seed, cell_size, f"cells{t}", random_axes=t))
             cells = vecs.mapInPandas(nearest, "label int, vec array<double>, ids array<bigint>, cell bigint")
             parts.append(cells.groupBy("label", "cell").applyInPandas(_local_knn(k), schema_local)
                          .select("label", "vec", "cand"))
@@ -187,8 +216,7 @@ def vector_neighbours(rows: DataFrame, key: str = "row_id", target: str = "label
         for p in parts[1:]:
             cand = cand.unionByName(p)
     else:
-        piv = _pivots(vecs, seed, cell_size, "pivot")
-        nearest, replicate = _assign(piv)
+        nearest, replicate = _assign(_trees(vecs, seed, cell_size, "cells"))
         cells = vecs.mapInPandas(nearest, "label int, vec array<double>, ids array<bigint>, cell bigint")
         local = cells.groupBy("label", "cell").applyInPandas(_local_knn(k), schema_local).persist()
         queries = local.select("label", "vec", "cell", "theta").mapInPandas(
