@@ -29,6 +29,8 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 ENDS_PARAGRAPH = ({"p"}, {"td", "th", "table", "button"})  # what any other block does
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WIDEST_PADDING = 60
+DEEPEST = 512  # elements nested deeper become siblings, as in browsers
+NUMBERED = re.compile("&#0*([0-9]+)")
 
 
 class Lines:
@@ -124,6 +126,7 @@ class Renderer(HTMLParser):
             self.handle_starttag("tr", [])
         given = dict(attrs)
         if tag not in VOID:
+            self._close_to(DEEPEST - 1)
             self.open.append(tag)
             if not self.hidden and (tag in HIDDEN or "hidden" in given or INVISIBLE.search(given.get("style") or "")):
                 self.hidden = len(self.open)
@@ -136,7 +139,7 @@ class Renderer(HTMLParser):
             self.out[-1].end(force=True)
         elif tag in ("ul", "ol"):
             start = given.get("start") or "1"
-            self.lists.append(None if tag == "ul" else int(start) - 1 if start.isdecimal() else 0)
+            self.lists.append(None if tag == "ul" else int(start) - 1 if re.fullmatch("[0-9]{1,9}", start) else 0)
         elif tag == "li":
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
@@ -183,6 +186,10 @@ class Renderer(HTMLParser):
             if tag in BLOCK:
                 self.out[-1].end(margin=tag in SPACED and not (tag in ("ul", "ol") and self.lists))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` starts a comment that ends at the next ``>``, whatever it holds."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.out[-1].text(data, self.indent, exact=self.preformatted > 0)
@@ -196,7 +203,8 @@ class Renderer(HTMLParser):
 def visible_text(html: str) -> str:
     """The text that a page shows, laid out in lines."""
     renderer = Renderer()
-    renderer.feed(html)
+    # A character number beyond the last one, however long, stands for the replacement character.
+    renderer.feed(NUMBERED.sub(lambda m: f"&#{m[1] if len(m[1]) < 8 else 0x110000}", html))
     return renderer.result()
 
 

@@ -57,6 +57,16 @@ def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<![if IE]>a<![endif]>b<![<x>c<![other[d]]>e", "abce"),
+    ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
+    (f'<ol start="{"9" * 5000}"><li>a</ol>', "1. a"),
+    ("<table><tr><td>" * 1000 + "x", "x"),
+])
+def test_malformed_pages_are_still_read(html, text):
+    assert visible_text(html) == text
+
+
 def test_deep_and_odd_pages(spark):
     assert visible_text("<div>" * 20_000 + "deep") == "deep"
     rows = [(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")]
