@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+PIECE = 64  # characters permuted together; longer values go piece by piece
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
@@ -66,12 +67,13 @@ class Feistel:
     def characters(self, kind: str, text: str, alphabets: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
         """Permutes letters and digits within their alphabets; other characters stay."""
         own = [next((a for a in alphabets if c in a), "") for c in text]
-        at = [k for k, a in enumerate(own) if a]
-        if not at:
-            return text
+        letters = [k for k, a in enumerate(own) if a]
         out = list(text)
-        for k, value in zip(at, self.digits(kind, [own[k].index(text[k]) for k in at], [len(own[k]) for k in at])):
-            out[k] = own[k][value]
+        for first in range(0, len(letters), PIECE):
+            at = letters[first:first + PIECE]
+            new = self.digits(f"{kind}+{first}" if first else kind, [own[k].index(text[k]) for k in at], [len(own[k]) for k in at])
+            for k, value in zip(at, new):
+                out[k] = own[k][value]
         return "".join(out)
 
 
@@ -164,7 +166,7 @@ def secret(text: str, f: Feistel) -> str | None:
 # What each kind of value looks like, in the order of precedence; the function validates a match and gives its pseudonym.
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "secret": (r"\bAKIA[A-Z0-9]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key)\b\s?[=:]\s?[\"']?)[A-Za-z0-9_\-+/]{8,}", secret),
-    "email": (r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", email),
+    "email": (r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", email),
     "iban": (r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b", iban),
     "ip": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
     "date": (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![0-9])", date),
@@ -181,14 +183,16 @@ def pseudonymise(text: str, feistel: Feistel) -> tuple[str, dict[str, int]]:
     if not _ANY.search(text):
         return text, {}
     spans: list[tuple[int, int, str]] = []
+    taken = bytearray(len(text))
     counts: dict[str, int] = {}
     for kind, pattern, change in _PATTERNS:
         for m in pattern.finditer(text):
-            if any(m.start() < end and start < m.end() for start, end, _ in spans):
+            if 1 in taken[m.start():m.end()]:
                 continue
             new = change(m[0], feistel)
             if new is not None:
                 spans.append((m.start(), m.end(), new))
+                taken[m.start():m.end()] = b"\1" * len(m[0])
                 counts[kind] = counts.get(kind, 0) + 1
     out, at = [], 0
     for start, end, new in sorted(spans):
