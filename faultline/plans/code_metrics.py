@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import code_metrics as CM
+from faultline.plans.preprocessing import apply_saved, preprocessing, save_preprocessor
 from faultline.session import output_folder
-from faultline.sources.tables import SOURCE_FILES_SCHEMA, read_table, table_path
+from faultline.sources.tables import CANONICAL_ARFF_FEATURES, SHORT_FEATURES, SOURCE_FILES_SCHEMA, read_table, table_path
 from faultline.streaming.latest import upsert_latest
 
 
@@ -94,25 +95,16 @@ def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CM.repo_summary(code_metrics_latest(spark, tables_dir))
 
 
-#: Code-metrics columns by canonical metric name (as the metrics table names them).
-CODE_METRIC_COLUMNS = ["loc", "ev(g)", "iv(g)", "lOComment", "lOBlank", "locCodeAndComment", "uniq_Op",
-                       "v", "d", "e", "b", "t", "l", "i"]
-
-
-def code_metrics_as_modules(latest: DataFrame, features: list[str]) -> DataFrame:
-    """Latest parsable versions with each module feature taken from the code metric of the same canonical name.
+def code_metrics_as_modules(metrics: DataFrame, features: list[str]) -> DataFrame:
+    """File versions that parse, with each module feature taken from the code metric of the same canonical name.
 
     A feature with no such code metric is null, so the saved imputer fills it
     with the train median.
     """
-    from faultline.sources.tables import CANONICAL_ARFF_FEATURES, SHORT_FEATURES
-    canonical = dict(zip(SHORT_FEATURES, CANONICAL_ARFF_FEATURES))
-    cols = []
-    for f in features:
-        src = canonical.get(f)
-        value = F.col(src).cast("double") if src in CODE_METRIC_COLUMNS else F.lit(None).cast("double")
-        cols.append(value.alias(f))
-    return latest.where(F.col("error").isNull()).select("repo", "path", "file_id", *cols)
+    canonical = dict(zip(SHORT_FEATURES, CANONICAL_ARFF_FEATURES)) | {"ev_g": "ev_g", "iv_g": "iv_g"}
+    value = lambda f: F.col(canonical[f]) if canonical.get(f) in metrics.columns else F.lit(None)
+    return metrics.where(F.col("error").isNull()).select("repo", "path", "commit_ts", "file_id",
+                                                         *[value(f).cast("double").alias(f) for f in features])
 
 
 def scale_code_metrics_with_saved_preprocessor(spark: SparkSession, tables_dir: str,
@@ -123,8 +115,8 @@ def scale_code_metrics_with_saved_preprocessor(spark: SparkSession, tables_dir:
     or a fresh folder under the shared checkpoint folder), then reloaded and
     applied without refitting.
     """
-    from faultline.plans.preprocessing import apply_saved, preprocessing, save_preprocessor
     fitted = preprocessing(spark, tables_dir)
     path = save_preprocessor(fitted.model, output_folder(spark, "preprocessor", model_path))
-    rows = code_metrics_as_modules(code_metrics_latest(spark, tables_dir), fitted.kept)
+    latest = CM.corpus_table(CM.current_sources(read_table(spark, tables_dir, "source_files")))
+    rows = code_metrics_as_modules(latest, fitted.kept)
     return apply_saved(spark, path, rows).select("repo", "path", "file_id", "features")

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.functions.columns import col
+
 #: The 21 short-named code metrics, in canonical order, as named in the combined module table.
 SHORT_FEATURES = [
     "loc", "v_g", "ev_g", "iv_g", "n", "v", "l", "d", "i", "e", "b", "t",
@@ -83,19 +86,45 @@ def read_module_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "module_metrics")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header row; the declared schema wins over inference when given."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
+#: Quotes are doubled and backslashes are plain text, so any text survives: line breaks, outer spaces and empty text too.
+CSV_FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Texts that mean "no value" in a numeric CSV field.
+MISSING_NUMBERS = ("", "NA", "NaN")
+#: The text label of an exported module table: 'Y' means defective.
+YES_NO_LABEL = "Defective"
+
+
+def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """CSV with a header line, overwriting ``path``. Text may hold line breaks, so a file is read whole by one task."""
+    df.write.mode("overwrite").options(**CSV_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a CSV table as text; an empty field is null if unquoted, else empty text. Broken lines fail the read."""
+    return spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\0", mode="FAILFAST").csv(path)
+
+
+def read_module_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A module table saved as CSV, in typed columns and with a 0/1 ``label`` as its last column.
+
+    ``Defective`` gives label 1 where it is exactly 'Y' and 0 otherwise; a file without it must have its own ``label``.
+    ``dataset`` stays as written, ``module_id`` is a whole number, and every other column is a double in which a missing
+    value or NaN is null. Text that is not a number fails the job.
+    """
+    rows = read_csv_table(spark, path)
+    if YES_NO_LABEL in rows.columns:
+        label = F.coalesce(col(YES_NO_LABEL) == "Y", F.lit(False)).cast("int")
+    elif TARGET in rows.columns:
+        label = _number(TARGET).cast("int")
     else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        raise ValueError(f"{path} has neither a column {YES_NO_LABEL} nor a column {TARGET}")
+    typed = {DATASET: col, KEY: lambda c: col(c).cast("bigint")}
+    return rows.select(*[typed.get(c, _number)(c).alias(c) for c in rows.columns if c not in (YES_NO_LABEL, TARGET)],
+                       label.alias(TARGET))
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """CSV with a header row, overwriting ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def _number(name: str) -> Column:
+    return F.when(~col(name).isin(*MISSING_NUMBERS), col(name)).cast("double")
 
 
 def write_parquet_table(df: DataFrame, path: str) -> None:
