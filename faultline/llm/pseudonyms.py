@@ -109,11 +109,9 @@ def iban(text: str, f: Feistel) -> str | None:
 def phone(text: str, f: Feistel) -> str | None:
     digits = re.sub(r"[^0-9]", "", text)
     country = len(digits) - 10
-    local = digits[max(country, 0):]
-    if not 0 <= country <= 3 or local[0] in "01":
+    if not 0 <= country <= 3:
         return None
-    new = f.digits("phone", [int(local[0]) - 2, *map(int, local[1:])], [8] + [10] * 9)
-    return _fill(text, digits[:country] + str(new[0] + 2) + "".join(map(str, new[1:])))
+    return _fill(text, digits[:country] + f.characters("phone", digits[country:]))
 
 
 def social_security(text: str, f: Feistel) -> str | None:
