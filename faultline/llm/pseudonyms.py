@@ -82,10 +82,14 @@ def luhn(digits: str) -> int:
     return sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
-def _fill(pattern: str, digits: str) -> str:
-    """``pattern`` with its digits replaced in order."""
-    rest = iter(digits)
-    return "".join(next(rest) if c in DIGITS else c for c in pattern)
+def _fill(pattern: str, characters: str, alphabet: str = DIGITS) -> str:
+    """``pattern`` with its characters of the alphabet replaced in order, up to the last given one."""
+    rest, out = list(reversed(characters)), []
+    for c in pattern:
+        if not rest:
+            break
+        out.append(rest.pop() if c in alphabet else c)
+    return "".join(out)
 
 
 def card(text: str, f: Feistel) -> str | None:
@@ -97,20 +101,26 @@ def card(text: str, f: Feistel) -> str | None:
 
 
 def iban(text: str, f: Feistel) -> str | None:
+    """In one piece or in groups of four. What follows the groups can look like one more, so the longest valid part counts."""
     def remainder(value: str) -> int:
         return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
 
-    if remainder(text) != 1:
-        return None
-    body = f.characters("iban", text[4:])
-    return f"{text[:2]}{98 - remainder(text[:2] + '00' + body):02d}{body}"
+    groups = text.split(" ")
+    while remainder(value := "".join(groups)) != 1:
+        groups.pop()
+        if len("".join(groups)) < 15:
+            return None
+    body = f.characters("iban", value[4:])
+    return _fill(text, f"{value[:2]}{98 - remainder(value[:2] + '00' + body):02d}{body}", DIGITS + UPPER)
+
+
+# Country codes; none is the beginning of another.
+COUNTRY = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 
 
 def phone(text: str, f: Feistel) -> str | None:
     digits = re.sub(r"[^0-9]", "", text)
-    country = len(digits) - 10
-    if not 0 <= country <= 3:
-        return None
+    country = COUNTRY.match(digits).end() if text[0] == "+" else 0
     return _fill(text, digits[:country] + f.characters("phone", digits[country:]))
 
 
@@ -136,16 +146,21 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 
 
 def date(text: str, f: Feistel) -> str | None:
-    """Year first, or day first, of the years 1900 to 2099."""
-    order = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, order).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = f.permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
-    return datetime.date.fromordinal(new + FIRST_DAY).strftime(order)
+    """Year first, day first, or month first where the day shows it, of the years 1900 to 2099."""
+    orders = ["%Y-%m-%d"] if text[4] == "-" else [f"%d{text[2]}%m{text[2]}%Y", f"%m{text[2]}%d{text[2]}%Y"]
+    for order in orders:
+        try:
+            day = datetime.datetime.strptime(text, order).toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        while True:
+            day = FIRST_DAY + f.permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
+            new = datetime.date.fromordinal(day)
+            if order == orders[0] or new.day > 12:  # a pseudonym with the month first must not read as one with the day first
+                return new.strftime(order)
+    return None
 
 
 def email(text: str, f: Feistel) -> str | None:
@@ -163,17 +178,19 @@ def secret(text: str, f: Feistel) -> str | None:
 
 # What each kind of value looks like, in the order of precedence; the function validates a match and gives its pseudonym.
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "secret": (r"\bAKIA[A-Z0-9]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key)\b\s?[=:]\s?[\"']?)[A-Za-z0-9_\-+/]{8,}", secret),
+    "secret": (r"\bAKIA[A-Z0-9]{16}\b|(?i:(?:password|passwd|secret|token|api[_\-]?key)(?:[_\-]?access)?(?:[_\-]?key)?"
+               r"[\"']?\s?[=:]\s?[\"']?)[A-Za-z0-9_\-+/]{8,}", secret),
     "email": (r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", email),
-    "iban": (r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b", iban),
+    "iban": (r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
     "ip": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
-    "date": (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![0-9])", date),
+    "date": (r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./\-])[0-9]{2}\1[0-9]{4})(?![0-9])", date),
     "ssn": (r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])", social_security),
     "card": (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ \-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5}))(?![0-9])", card),
-    "phone": (r"(?<![0-9])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}(?![0-9])", phone),
+    "phone": (r"(?<![0-9])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}(?![0-9])"
+              r"|(?<![0-9])\+[0-9](?:[ .\-/]?\(?[0-9]\)?){7,14}(?![0-9])", phone),
 }
 _PATTERNS = [(kind, re.compile(pattern), change) for kind, (pattern, change) in KINDS.items()]
-_ANY = re.compile(r"[0-9@]|(?i:passw|secret|token|api_?key)|AKIA")
+_ANY = re.compile(r"[0-9@]|(?i:passw|secret|token|api[_\-]?key)|AKIA")
 
 
 def pseudonymise(text: str, feistel: Feistel) -> tuple[str, dict[str, int]]:
@@ -184,14 +201,22 @@ def pseudonymise(text: str, feistel: Feistel) -> tuple[str, dict[str, int]]:
     taken = bytearray(len(text))
     counts: dict[str, int] = {}
     for kind, pattern, change in _PATTERNS:
-        for m in pattern.finditer(text):
-            if 1 in taken[m.start():m.end()]:
-                continue
+        at = 0
+        while m := pattern.search(text, at):
+            start, at = m.span()
+            other = taken.find(1, start, at)
+            if other >= 0:  # groups of digits can run on into the next value
+                m = pattern.match(text, start, other)
+                if not m:
+                    continue
             new = change(m[0], feistel)
-            if new is not None:
-                spans.append((m.start(), m.end(), new))
-                taken[m.start():m.end()] = b"\1" * len(m[0])
-                counts[kind] = counts.get(kind, 0) + 1
+            if new is None:
+                at = start + 1
+                continue
+            at = start + len(new)
+            spans.append((start, at, new))
+            taken[start:at] = b"\1" * len(new)
+            counts[kind] = counts.get(kind, 0) + 1
     out, at = [], 0
     for start, end, new in sorted(spans):
         out += [text[at:start], new]
