@@ -93,7 +93,7 @@ def compression_verdict(text: memoryview, compressor: zstandard.ZstdCompressor)
     compressed = len(compressor.compress(text))
     bad = chunks = 0
     if size > CHUNK:
-        for at in range(0, size - CHUNK + 1, CHUNK):
+        for at in (*range(0, size - CHUNK, CHUNK), size - CHUNK):  # the last chunk ends with the text
             chunks += 1
             bad += not in_band(CHUNK, len(compressor.compress(text[at:at + CHUNK])))
     share = bad / chunks if chunks else 0.0
