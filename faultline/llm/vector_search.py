@@ -54,7 +54,9 @@ class TopK:
         for q, own in enumerate(scores, first):
             good = (own >= self.least[q]) & (ids != self.ids[q])
             own, who = np.concatenate([self.scores[q], own[good]]), np.concatenate([self.found[q], ids[good]])
-            best = np.lexsort((who, -own))[:self.k]
+            best = np.lexsort((who, -own))
+            _, first = np.unique(who[best], return_index=True)  # an id takes one place, however many rows it has
+            best = best[np.sort(first)[:self.k]]
             self.scores[q], self.found[q] = own[best], who[best]
             if len(best) == self.k:
                 self.least[q] = self.scores[q][-1]
@@ -85,7 +87,8 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
     A score is the inner product of both vectors after each component x has become floor(scale * x). Ties go to the
     smaller id; a query with fewer candidates gets them all. Rows with a null id or vector, or with a null or
     non-finite component, take no part, and vectors are compared only with others of their length. An id names one
-    item: rows that repeat it are never each other's candidates, and a repeated query is asked once.
+    item: rows that repeat it are never each other's candidates and take one place in a result. If they differ, the
+    one of highest score counts as a candidate, and the smallest vector is the query.
     """
     spark = vectors.sparkSession
     finite = F.forall(F.col(vector_col), lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -117,5 +120,5 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: i
     for block in range(1, blocks):
         found = found.union(search(block))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    found = found.distinct().withColumn("rank", rank).where(F.col("rank") <= k)
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= k)
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -74,6 +74,14 @@ def test_deep_and_odd_pages(spark):
     assert Counter((r.page_id, r.text) for r in found) == Counter([(1, "a"), (1, "a"), (None, ""), (2, "")])
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 25, *[(k, [float(10 - k), 1.0]) for k in range(2, 9)], (8, [8.5, 0.0])]
+    for parts in (1, 3):
+        docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(parts)
+        found = vector_search.highest_products(docs, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
+        assert [(r["rank"], r.vec_id, r.score / 1024**2) for r in found] == [(1, 1, 9.0), (2, 8, 8.5), (3, 2, 8.0), (4, 3, 7.0)]
+
+
 def test_highest_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
     rng = np.random.default_rng(5)
