@@ -27,6 +27,7 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
           "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
           "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"})}
 ENDS_PARAGRAPH = ({"p"}, {"td", "th", "table", "button"})  # what any other block does
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template head".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WIDEST_PADDING = 60
 DEEPEST = 512  # elements nested deeper become siblings, as in browsers
@@ -114,6 +115,8 @@ class Renderer(HTMLParser):
         return "  " * (len(self.lists) - 1) if self.lists else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in CLOSES or tag in BLOCK:
             ends, limit = CLOSES.get(tag, ENDS_PARAGRAPH)
             for at in range(len(self.open) - 1, -1, -1):
@@ -166,6 +169,11 @@ class Renderer(HTMLParser):
             return  # an end tag inside a table does not end what stands around the table
         self._close_to(at)
 
+    def _end_head(self) -> None:
+        """Both the end tag of the head and the start tag of the body can be left out."""
+        while self.open and self.open[-1] == "head":
+            self._close_to(len(self.open) - 1)
+
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
             depth, tag = len(self.open), self.open.pop()
@@ -191,6 +199,8 @@ class Renderer(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\r\n\f"):
+            self._end_head()
         if not self.hidden:
             self.out[-1].text(data, self.indent, exact=self.preformatted > 0)
 

@@ -51,6 +51,9 @@ def test_damaged_records_are_refused():
     ("<pre>  x\n    y</pre>z &amp; &lt;", "  x\n    y\n\nz & <"),
     ("<title>no</title></p></li></td>text</table>", "text"),
     ("<td>lone<li>item</ul>", "lone\n* item"),
+    ("<html><head><title>T</title><p>Hello", "Hello"),
+    ("<head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><style>no</style><noscript><p>no</noscript><script>no</script></head>a", "a"),
     ("", ""), ("<", "<"),
 ])
 def test_visible_text(html, text):
