@@ -54,6 +54,16 @@ def test_damaged_records_are_refused():
     ("<html><head><title>T</title><p>Hello", "Hello"),
     ("<head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>", "Hello you"),
     ("<head><style>no</style><noscript><p>no</noscript><script>no</script></head>a", "a"),
+    ("Note <textarea>\na  &lt; <b>\n c</textarea>end", "Note a  < <b>\n c end"),
+    ("<textarea>open <p>box", "open <p>box"),
+    ("Size <select><option>S<option selected>M</option><option>L</select>, red", "Size M , red"),
+    ("<select><option disabled>Pick<option>First<p>one</select><select><option label=X>Y</select>", "Firstone X"),
+    ("<select multiple><optgroup label=G><option>A<option>B</select>c", "G\nA\nB\nc"),
+    ("<table><tr><td><select><option>A<td>b</table>", "A  b"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><path/>no<text>One <tspan>label</tspan></text><text>Two</text></svg>b",
+     "a\nOne label\nTwo\nb"),
+    ("<svg/>a<svg><path><p>b", "a\n\nb"), ("<svg><foreignObject><div>in</div></foreignObject></svg>", "in"),
+    ("<div hidden><select><option>no</select><svg><text>no</text></svg><textarea>no</textarea></div>yes", "yes"),
     ("", ""), ("<", "<"),
 ])
 def test_visible_text(html, text):
