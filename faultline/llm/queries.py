@@ -5,15 +5,18 @@ Every function takes the session and the folder of Parquet tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import (bpe, compression_quality, html_text, near_duplicates, pseudonyms, sequence_packing, shards,
-                           suffix_tree, vector_search, warc)
-from faultline.llm.words import shared_folder, table
+from faultline.llm import (bit_clusters, bpe, compression_quality, html_text, near_duplicates, pseudonyms, sequence_packing,
+                           shards, suffix_tree, vector_codes, vector_search, warc)
+from faultline.llm.frequent_keys import join_by_key
+from faultline.llm.words import shared_folder, stored, table
 
 SHARDS = 24
 PSEUDONYM_KEY = b"corpus pseudonyms, first key"
@@ -89,3 +92,30 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics and compressibility of every document, and whether the quality rules keep it."""
     return compression_quality.quality_report(table(spark, tables_dir, "documents"))
+
+
+def _numbers_sha256(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with what the code loses of it and of all vectors with its label."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    codes = stored(vector_codes.encode(vectors, books, carried=F.col("label")))
+    errors = stored(codes.groupBy("carried").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
+    return join_by_key(codes, errors, "carried", "n").select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(_numbers_sha256(books)).alias("codebooks_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector among sixteen, with how far vectors lie from their centroids."""
+    members, centroids = bit_clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    members = stored(members)
+    inertia = {r.cluster: r.total for r in members.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    clusters = spark.createDataFrame(
+        [(k, inertia[k], sum(inertia.values()), _numbers_sha256(centroids[k])) for k in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
