@@ -76,10 +76,10 @@ def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3, scale: int
     first centroid at most, its least vector.
     """
     spark = vectors.sparkSession
-    whole = whole_vectors(vectors.where(F.size(vector_col) == COMPONENTS), scale, id_col, vector_col)
+    whole = stored(whole_vectors(vectors.where(F.size(vector_col) == COMPONENTS), scale, id_col, vector_col))
     kind = whole.schema["id"].dataType.simpleString()
     # A number x needs as many bits as the greater of x and -1 - x, and one for the sign.
-    largest = whole.agg(F.max(F.array_max(F.transform("vector", lambda x: F.greatest(x, -1 - x))))).first()[0]
+    largest = whole.agg(F.max(F.greatest(F.array_max("vector"), -1 - F.array_min("vector")))).first()[0]
     if largest is None:
         return Clusters(spark.createDataFrame([], f"id {kind}, cluster int, distance long"), np.zeros((0, COMPONENTS), np.int64))
     n_planes = int(largest).bit_length() + 1

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import (bit_clusters, bpe, compression_quality, html_text, near_duplicates, pseudonyms, sequence_packing,
-                           shards, suffix_tree, vector_codes, vector_search, warc)
+from faultline.llm import (bit_clusters, bpe, compression_quality, html_text, near_duplicates, pseudonyms, repeated_passages,
+                           sequence_packing, shards, suffix_tree, vector_codes, vector_search, warc)
 from faultline.llm.frequent_keys import join_by_key
 from faultline.llm.words import shared_folder, stored, table
 
@@ -100,9 +100,8 @@ def _numbers_sha256(numbers: np.ndarray) -> str:
 
 def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector as a code of four bytes, with what the code loses of it and of all vectors with its label."""
-    vectors = table(spark, tables_dir, "embeddings")
-    books = vector_codes.fit_codebooks(vectors)
-    codes = stored(vector_codes.encode(vectors, books, carried=F.col("label")))
+    codes, books = vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"), carried=F.col("label"))
+    codes = stored(codes)
     errors = stored(codes.groupBy("carried").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
     return join_by_key(codes, errors, "carried", "n").select(
         F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
@@ -119,3 +118,9 @@ def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return members.join(F.broadcast(clusters), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occur earlier, as a digest of what is left."""
+    kept = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,6 +14,7 @@ Components are whole numbers, which makes every distance and mean exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,17 +71,8 @@ def common_length(whole: DataFrame, parts: int) -> int:
     return found["size"] if found else 0
 
 
-def fit_codebooks(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024,
-                  id_col: str = "vec_id", vector_col: str = "embedding") -> np.ndarray:
-    """One codebook per part, as an array of parts, entries and components, learnt from all vectors.
-
-    Each component x becomes floor(scale * x). A codebook starts with the parts of the smallest ids' vectors. In each
-    round every part goes to its nearest entry, then each entry becomes the rounded-down mean of its parts; entries
-    without parts stay. With fewer than ``entries`` ids there are fewer entries. Rows with a null id or vector or a null
-    or non-finite component take no part, nor do vectors of another than the most common length. Repeated rows
-    count as often as they occur; an id gives one first entry at most, from its least vector.
-    """
-    whole = whole_vectors(vectors, scale, id_col, vector_col)
+def fit_codebooks(whole: DataFrame, parts: int, entries: int, rounds: int) -> np.ndarray:
+    """One codebook per part, as an array of parts, entries and components, learnt from all of ``whole``."""
     length = common_length(whole, parts)
     if not length:
         return np.zeros((parts, 0, 0), np.int64)
@@ -105,15 +97,9 @@ def fit_codebooks(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds
     return books
 
 
-def encode(vectors: DataFrame, books: np.ndarray, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding",
-           carried: Column | None = None) -> DataFrame:
-    """Columns id, code (binary, one byte per part), error (squared distance from what the code stands for), carried.
-
-    Rows with a null id or vector or a null or non-finite component are left out. A vector whose length differs from
-    that of the codebooks has a null code and error. ``carried`` is a column of ``vectors`` to hand on.
-    """
+def encode(whole: DataFrame, books: np.ndarray) -> DataFrame:
+    """Columns id, code, error and carried for whole vectors, see ``compress_vectors``."""
     parts, _, width = books.shape
-    whole = whole_vectors(vectors, scale, id_col, vector_col, F.lit(None).cast("int") if carried is None else carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,3 +119,31 @@ def encode(vectors: DataFrame, books: np.ndarray, scale: int = 1024, id_col: str
 
     kinds = {f.name: f.dataType.simpleString() for f in whole.schema}
     return whole.mapInArrow(run, f"id {kinds['id']}, code binary, error long, carried {kinds['carried']}")
+
+
+class Codes(NamedTuple):
+    """``members`` has columns id, code (binary, one byte per part), error and carried; ``books`` the entries by part."""
+
+    members: DataFrame
+    books: np.ndarray
+
+
+def compress_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024,
+                     id_col: str = "vec_id", vector_col: str = "embedding", carried: Column | None = None) -> Codes:
+    """Learns codebooks from all vectors and replaces every vector by its code.
+
+    Each component x becomes floor(scale * x), and each vector is cut into equal parts. A codebook starts with the
+    parts of the smallest ids' vectors. In each round every part goes to its nearest entry (ties: the smaller number),
+    then each entry becomes the rounded-down mean of its parts; entries without parts stay. The error is the squared
+    distance of a vector from the entries that its code names. ``carried`` is a column of ``vectors`` to hand on.
+
+    With fewer than ``entries`` ids there are fewer entries. Rows with a null id or vector or a null or non-finite
+    component are left out. Vectors of another than the most common length that can be cut keep their row, with a null
+    code and error. Repeated rows count as often as they occur; an id gives one first entry at most, from its least
+    vector.
+    """
+    if entries > 256:
+        raise ValueError("a code has one byte per part, so a codebook has at most 256 entries")
+    whole = stored(whole_vectors(vectors, scale, id_col, vector_col, carried))
+    books = fit_codebooks(whole, parts, entries, rounds)
+    return Codes(encode(whole, books), books)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,22 +13,33 @@ LARGEST = 1 << 20  # whole components stay within it, so that sums of squares ar
 
 
 def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str, carried: Column | None = None) -> DataFrame:
-    """Columns id, vector (array<long>, each component x as floor(scale * x)) and, if given, carried.
+    """Columns id, vector (array<int>, each component x as floor(scale * x)) and carried (null if not given).
 
     Rows with a null id or vector, or with a null or non-finite component, are left out. A component too large for
     exact sums (``LARGEST``) fails the job.
     """
-    finite = F.forall(F.col(vector_col), lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    too_large = F.raise_error(F.lit(f"a component exceeds {LARGEST // scale}, beyond which distances are not exact"))
-
-    def whole(x: Column) -> Column:
-        scaled = F.floor(x.cast("double") * scale)
-        fits = scaled.between(-LARGEST, LARGEST)
-        return F.when((F.abs(x) < float("inf")) & ~fits, too_large.cast("long")).otherwise(scaled)
-
-    columns = [F.col(id_col).alias("id"), F.transform(F.col(vector_col), whole).alias("vector")]
-    usable = vectors.where(F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False)))
-    return usable.select(*columns, *([] if carried is None else [carried.alias("carried")]))
+    source = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
+        (F.lit(None).cast("int") if carried is None else carried).alias("carried"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            numbers = np.floor(np.asarray(lists.flatten().to_numpy(zero_copy_only=False), float) * scale)
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            unusable = np.concatenate([[0], np.cumsum(~np.isfinite(numbers))])
+            usable = unusable[ends[1:]] == unusable[ends[:-1]]
+            numbers = numbers[np.repeat(usable, np.diff(ends))]
+            if len(numbers) and np.abs(numbers).max() > LARGEST:
+                raise ValueError(f"a component exceeds {LARGEST / scale}, beyond which distances are not exact")
+            kept = np.concatenate([[0], np.cumsum(np.diff(ends)[usable])]).astype(np.int32)
+            whole = pa.ListArray.from_arrays(pa.array(kept), pa.array(numbers.astype(np.int32)))
+            rows = pa.array(usable)
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(rows), whole, batch.column(2).filter(rows)],
+                                             names=["id", "vector", "carried"])
+
+    kinds = {f.name: f.dataType.simpleString() for f in source.schema}
+    return source.mapInArrow(run, f"id {kinds['id']}, vector array<int>, carried {kinds['carried']}")
 
 
 def first_vectors(vectors: DataFrame, order: Column, n: int) -> np.ndarray:
@@ -39,7 +52,7 @@ def first_vectors(vectors: DataFrame, order: Column, n: int) -> np.ndarray:
 
 def matrix(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long lists without nulls as one row per list."""
-    flat = lists.flatten().to_numpy()
+    flat = lists.flatten().to_numpy().astype(np.int64)
     return flat.reshape(len(lists), len(flat) // max(len(lists), 1))
 
 

@@ -63,8 +63,7 @@ def test_clusters_equal_plain_ones(spark, rows):
 
 def test_codes_equal_plain_ones(spark, rows, monkeypatch):
     monkeypatch.setattr(vector_codes, "LEAVES", 10)
-    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    books = vector_codes.fit_codebooks(table, entries=9)
+    codes, books = vector_codes.compress_vectors(spark.createDataFrame(rows, SCHEMA).repartition(3), entries=9)
     usable = whole(rows, 1024, 64)
     ids = sorted({k for k, _ in usable})[:9]
     first = [min(v for k, v in usable if k == i) for i in ids]
@@ -82,7 +81,7 @@ def test_codes_equal_plain_ones(spark, rows, monkeypatch):
         code = [nearest(c, b) for c, b in zip(cut, plain)]
         expected[k, bytes(code), sum(distance(c, b[n]) for c, b, n in zip(cut, plain, code))] += 1
     other_lengths = Counter([(301, None, None), (305, None, None)])
-    assert Counter((r.id, r.code and bytes(r.code), r.error) for r in vector_codes.encode(table, books).collect()) == \
+    assert Counter((r.id, r.code and bytes(r.code), r.error) for r in codes.collect()) == \
         expected + other_lengths
 
 
