@@ -1,127 +1,167 @@
-"""Passages that occur earlier in the corpus, found by parsing every document relative to all others.
-
-The parse cuts the repeated parts of a document into factors. A factor is a run
-of words copied from one earlier place, and goes on for as long as the earlier
-text does. The reference to copy from is the whole corpus: an index from every
-run of 20 words that occurs twice to its first place, in blocks by hash, so that
-each run is looked up in the one block that can hold it. Runs that cross from
-one factor into the next are looked up as well, so no repeat is lost there.
-
-Most text occurs once and never reaches the index. Every run of 20 words names
-one of its runs of eight words, the one with the least hash, and equal runs name
-equal ones. Only runs whose named one occurs twice are indexed and looked up.
+"""Passages that occur earlier in the corpus, found by parsing every document relative to the whole of it.
+
+The reference is the corpus in the order of ids. The parse replaces the repeated
+parts of a document by factors: so many words copied from an earlier place. The
+index of the reference lies in blocks by hash, and each part is looked up in the
+one block that can hold it. The parse takes the longest factors first:
+
+1. Texts are cut into phrases of about 30 words, at places that depend on the
+   words around them, so copies are cut alike. A phrase reaches 19 words into the
+   next one, which makes every run of 20 words part of one phrase. A phrase that
+   occurs earlier is a factor as a whole.
+2. Only new phrases can hold the first place of a run. In these, repeats end at
+   the factors' boundaries, so their runs of 20 words are looked up one by one.
+
+Most runs occur once and are never looked up. Every run of 20 words names one of
+its runs of eight words, the one with the least hash, as its anchor. Equal runs
+name equal anchors, so only those whose anchor is named twice can be repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.frequent_keys import join_by_key
-from faultline.llm.words import Words, stored, windows, words_of
+from faultline.llm.words import Words, sequence_hashes, stored, windows, words_of
 
 RUN = 20
 ANCHOR = 8
-NONE = np.uint64(2**64 - 1)
+INSIDE = RUN - ANCHOR + 1  # anchors in a run
+CUT_MASK = np.uint64(3)  # one anchor in four begins a phrase
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each ``size`` consecutive values, by their first position."""
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` consecutive values, by their first position."""
     reach = 1
     while 2 * reach <= size:
-        values, reach = pick(values[:-reach], values[reach:]), 2 * reach
-    return pick(values[:len(values) - size + reach], values[size - reach:]) if reach < size else values
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
+    return np.minimum(values[:len(values) - size + reach], values[size - reach:]) if reach < size else values
 
 
-def anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of ``RUN`` words (hash, place of the first word, named anchor), and the places of all named anchors."""
+def anchored_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``RUN`` words within one text: hash, text, first word in that text, and hash of the anchor."""
     runs, at = windows(words, RUN)
+    text = np.searchsorted(words.offsets, at, "right") - 1
     if not len(runs):
-        return runs, at, runs, at
+        return runs, text, at, runs
     short, short_at = windows(words, ANCHOR)
-    hashes = np.full(len(words.hashes), NONE)
-    hashes[short_at] = np.minimum(short, NONE - np.uint64(1))
-    inside = RUN - ANCHOR + 1
-    named = _sliding(np.minimum, hashes, inside)[at]
-    # The greatest anchor named by any run that holds a place; the place's own if one of them names it.
-    by_run = np.zeros(len(hashes) + inside - 1, np.uint64)
-    by_run[at + inside - 1] = named
-    places = np.flatnonzero(_sliding(np.maximum, by_run, inside) == hashes)
-    return runs, at, named, places[hashes[places] != NONE]
-
-
-def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns id, version (tells apart texts with the same id) and text."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("version"), text.alias("text"))
+    hashes = np.zeros(len(words.hashes), np.uint64)
+    hashes[short_at] = short
+    return runs, text, at - words.offsets[text], _least(hashes, INSIDE)[at]
+
+
+def phrases(runs: np.ndarray, text: np.ndarray, named: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first run of each phrase, all anchors, and where each phrase's anchors begin.
+
+    An anchor is listed as often as it is named apart: once for neighbouring runs, twice if equal runs are among them.
+    """
+    new_text = np.concatenate([[True], text[1:] != text[:-1]])
+    stretch = np.flatnonzero(new_text | np.concatenate([[True], named[1:] != named[:-1]]))
+    equal = np.zeros(len(runs), bool)
+    for lag in range(1, INSIDE):
+        equal[lag:] |= runs[lag:] == runs[:-lag]
+    twice = np.logical_or.reduceat(equal, stretch) | (np.diff(np.append(stretch, len(runs))) > INSIDE)
+    begins = new_text[stretch] | (named[stretch] & CUT_MASK == 0)
+    before = np.concatenate([[0], np.cumsum(1 + twice)])
+    return stretch[begins], np.repeat(named[stretch], 1 + twice), before[:-1][begins]
 
 
-def _anchor_counts(docs: DataFrame) -> DataFrame:
-    """How often each text names each anchor: version, anchor, n."""
+def _phrases(docs: DataFrame) -> DataFrame:
+    """All phrases: version (of the text), phrase (hash), start, length (in runs) and anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(1)):
-                _, _, _, places = anchors(words)
-                short, short_at = windows(words, ANCHOR)
-                found = short[np.searchsorted(short_at, places)]
-                text = np.searchsorted(words.offsets, places, "right") - 1
-                order = np.lexsort((found, text))
-                text, found = text[order], found[order]
-                first = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])])[:len(found)])
-                counts = np.diff(np.append(first, len(found)))
+                runs, text, start, named = anchored_runs(words)
+                if not len(runs):
+                    continue
+                first, anchors, cuts = phrases(runs, text, named)
+                ends = np.append(first[1:], len(runs))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(anchors)).astype(np.int32)),
+                                                 pa.array(anchors.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(words.first + text[first])), pa.array(found[first].view(np.int64)),
-                     pa.array(counts)], names=["version", "anchor", "n"])
+                    [batch.column(0).take(pa.array(words.first + text[first])),
+                     pa.array(sequence_hashes(runs, first, ends).view(np.int64)), pa.array(start[first].astype(np.int32)),
+                     pa.array((ends - first).astype(np.int32)), lists],
+                    names=["version", "phrase", "start", "length", "anchors"])
 
-    return docs.select("version", "text").mapInArrow(run, "version long, anchor long, n long")
+    return docs.select("version", "text").mapInArrow(run, "version long, phrase long, start int, length int, anchors array<long>")
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """Where each text begins in the corpus: version, place. Texts follow each other by id and take a place per byte."""
+    texts = docs.select("id", "version", F.octet_length("text").cast("long").alias("n")).where(F.col("n") > 0).distinct()
+    ranged = stored(texts.repartitionByRange("id", "version").withColumn("part", F.spark_partition_id()))
+    sizes = sorted((r.part, r.size) for r in ranged.groupBy("part").agg(F.sum("n").alias("size")).collect())
+    before = [0, *accumulate(size for _, size in sizes)]
+    offsets = docs.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(sizes, before)], "part int, before long")
+    inside = F.sum("n").over(Window.partitionBy("part").orderBy("id", "version").rowsBetween(Window.unboundedPreceding, -1))
+    return stored(ranged.withColumn("inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(offsets), "part")
+                  .select("version", (F.col("before") + F.col("inside")).alias("place")))
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """All runs of words whose anchor is among the text's repeated ``anchors``: id, version, run (hash), start."""
-    kind = docs.schema["id"].dataType.simpleString()
+    """The runs of new phrases whose anchor is named twice: version, start, run (hash) and place.
+
+    ``docs`` has columns version, text, place, new (start and length of each new phrase) and anchors (named twice).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column(2)):
-                runs, at, named, _ = anchors(words)
-                text = np.searchsorted(words.offsets, at, "right") - 1
+            for words in words_of(batch.column(1)):
+                runs, text, start, named = anchored_runs(words)
                 keep = np.zeros(len(runs), bool)
-                for k, repeated in enumerate(batch.column(3).slice(words.first, len(words.offsets) - 1)):
+                for k in range(len(words.offsets) - 1):
                     own = slice(*np.searchsorted(text, [k, k + 1]))
-                    keep[own] = np.isin(named[own], repeated.values.to_numpy().view(np.uint64))
+                    new, anchors = (batch.column(c)[words.first + k].values for c in (3, 4))
+                    inside = np.zeros(own.stop - own.start + 1, np.int64)
+                    np.add.at(inside, new.field(0).to_numpy(), 1)
+                    np.add.at(inside, new.field(0).to_numpy() + new.field(1).to_numpy(), -1)
+                    keep[own] = (np.cumsum(inside)[:-1] > 0) & np.isin(named[own], anchors.to_numpy().view(np.uint64))
                 rows = pa.array(words.first + text[keep])
+                place = batch.column(2).take(rows).to_numpy() + start[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(runs[keep].view(np.int64)),
-                     pa.array((at - words.offsets[text])[keep].astype(np.int32))], names=["id", "version", "run", "start"])
+                    [batch.column(0).take(rows), pa.array(start[keep].astype(np.int32)), pa.array(runs[keep].view(np.int64)),
+                     pa.array(place)], names=["version", "start", "run", "place"])
+
+    return docs.select("version", "text", "place", "new", "anchors").mapInArrow(
+        run, "version long, start int, run long, place long")
 
-    return docs.select("id", "version", "text", "anchors").mapInArrow(run, f"id {kind}, version long, run long, start int")
 
+def _sources(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the first place (source) of what ``key`` stands for."""
+    index = stored(rows.groupBy(key).agg(F.min("place").alias("source"), F.count("*").alias("times")))
+    return join_by_key(rows, index, key, "times").drop("times")
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Every run of ``RUN`` words that also starts earlier: id, version, start, and source (the first place: id, version, start)."""
-    counts = stored(_anchor_counts(docs))
-    repeated = stored(counts.groupBy("anchor").agg(F.sum("n").alias("times"), F.count("*").alias("texts")).where("times > 1"))
-    # The anchors of one text at most are gathered in a row.
-    by_text = join_by_key(counts, repeated, "anchor", "texts").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
-    runs = stored(_runs(docs.join(by_text, "version")))
-    place = F.struct("id", "version", "start")
-    index = stored(runs.groupBy("run").agg(F.min(place).alias("source"), F.count("*").alias("times")).where("times > 1"))
-    return join_by_key(runs, index, "run", "times").where(place > F.col("source")).select("id", "version", "start", "source")
 
+def factors(docs: DataFrame) -> DataFrame:
+    """What is copied from earlier places: version, start, length (in runs), source (place in the corpus)."""
+    places = _places(docs)
+    all_phrases = stored(_phrases(docs).join(places, "version").withColumn("place", F.col("place") + F.col("start")))
+    found = stored(_sources(all_phrases, "phrase").drop("phrase"))
+    new = found.where("place = source")
+    anchors = new.select("version", F.explode("anchors").alias("anchor"))
+    named = stored(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"))
+    # What is gathered in a row belongs to one text.
+    by_text = join_by_key(anchors, named, "anchor", "times").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
+    new = new.groupBy("version").agg(F.collect_set(F.struct("start", "length")).alias("new"))
+    runs = stored(_runs(docs.join(by_text.join(new, "version").join(places, "version"), "version")))
+    short = _sources(runs, "run").select("version", "start", F.lit(1).alias("length"), "source", "place")
+    return found.select(*short.columns).union(short).where("place > source").drop("place")
 
-def factors(starts: np.ndarray, source_texts: np.ndarray, source_starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Greedy parse of one text from its repeated runs in order: number of the factor's first run, first word, length."""
-    goes_on = (np.diff(starts) == 1) & (np.diff(source_starts) == 1) & (source_texts[1:] == source_texts[:-1])
-    cuts = np.concatenate([[0], np.flatnonzero(~goes_on) + 1, [len(starts)]])
-    for first, last in zip(cuts[:-1], cuts[1:]):
-        if last > first:
-            yield int(first), int(starts[first]), int(last - first) + RUN - 1
+
+def longest(starts: np.ndarray, lengths: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int]]:
+    """One text's factors in order, those that go on in the same source made one: first word, words, source."""
+    goes_on = (starts[1:] == starts[:-1] + lengths[:-1]) & (sources[1:] == sources[:-1] + lengths[:-1])
+    cuts = np.concatenate([[0], np.flatnonzero(~goes_on) + 1])
+    last = np.append(cuts[1:], len(starts)) - 1
+    return list(zip(starts[cuts].tolist(), (starts[last] + lengths[last] - starts[cuts] + RUN - 1).tolist(), sources[cuts].tolist()))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,42 +169,37 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A word goes if it lies in a run of 20 words that also starts earlier: in a document with a smaller id, or before in
     the same one. Only the given texts count, not what is left of them. Words are split at ASCII white space and compared
-    as they are, by 64-bit hashes of whole runs. ``kept`` is what stays, joined by single spaces; ``factors`` lists what
-    went: start, length, source_id and source_start, all in words; factors may overlap.
+    as they are, by 64-bit hashes of whole runs. ``kept`` is what stays, joined by single spaces. ``factors`` lists what
+    went: start and length in words, and source, the place it is copied from. Equal sources mean the same earlier text,
+    and factors may overlap.
 
     A null text counts as empty. A null id comes before all others. Rows that repeat id and text count as one document
     and share its result; texts with the same id come one after the other in a fixed order.
     """
-    docs = _documents(docs, id_col, text_col)
-    kind = docs.schema["id"].dataType.simpleString()
-    found = F.struct("start", F.col("source.start").alias("source_start"), F.col("source.version").alias("source_version"),
-                     F.col("source.id").alias("source_id"))
-    repeats = repeated_runs(docs).groupBy("version").agg(F.array_sort(F.collect_list(found)).alias("runs"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("version"), text.alias("text"))
+    copied = factors(docs).groupBy("version").agg(F.array_sort(F.collect_set(F.struct("start", "length", "source"))).alias("copied"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch.column(1), batch.column(2)):
+            for text, copied in zip(batch.column(1), batch.column(2)):
                 words = text.as_py().encode().split()
                 keep, parsed = np.ones(len(words), bool), []
-                if runs.is_valid:
-                    starts, places, versions = (runs.values.field(k).to_numpy() for k in range(3))
-                    for first, start, length in factors(starts, versions, places):
+                if copied.is_valid:
+                    parsed = longest(*(copied.values.field(k).to_numpy().astype(np.int64) for k in range(3)))
+                    for start, length, _ in parsed:
                         keep[start:start + length] = False
-                        parsed.append({"start": start, "length": length, "source_id": runs.values.field(3)[first].as_py(),
-                                       "source_start": int(places[first])})
                 kept = b" ".join(words if keep.all() else compress(words, keep)).decode()
-                rows.append((len(words), len(words) - int(keep.sum()), kept, parsed))
+                rows.append((len(words), len(words) - int(keep.sum()), kept,
+                             [dict(zip(("start", "length", "source"), f)) for f in parsed]))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
                                              names=["id", "n_words", "n_removed", "kept", "factors"])
 
-    factor = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source_id", _arrow_type(docs)), ("source_start", pa.int32())])
+    factor = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())])
     types = [pa.int64(), pa.int64(), pa.string(), pa.list_(factor)]
-    whole = docs.join(repeats, "version", "left").select("id", "text", "runs")
-    return whole.mapInArrow(run, f"id {kind}, n_words long, n_removed long, kept string, factors array<struct<start: int, "
-                                 f"length: int, source_id: {kind}, source_start: int>>").withColumnRenamed("id", id_col)
-
-
-def _arrow_type(docs: DataFrame) -> pa.DataType:
-    return docs.select("id").limit(0).toArrow().schema.field("id").type
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.join(copied, "version", "left").select("id", "text", "copied").mapInArrow(
+        run, f"id {kind}, n_words long, n_removed long, kept string, factors array<struct<start: long, length: long, source: long>>"
+    ).withColumnRenamed("id", id_col)

@@ -80,11 +80,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each sequence of 64-bit values from a start to before an end."""
+    terms = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=terms[1:])
+    return mix((terms[ends] - terms[starts]) * _powers(_BASE_INVERSE, len(values) + 1)[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each span of bytes; ``lower`` reads A-Z as a-z."""
-    terms = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _CODES)[data] * _powers(_BASE, len(data)), out=terms[1:])
-    return mix((terms[ends] - terms[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts])
+    return sequence_hashes((_LOWER_CODES if lower else _CODES)[data], starts, ends)
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:

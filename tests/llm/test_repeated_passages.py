@@ -6,16 +6,14 @@ import os
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
 from faultline.llm import frequent_keys
-from faultline.llm.repeated_passages import ANCHOR, RUN, anchors, without_repeats
-from faultline.llm.words import table, windows, words_of
+from faultline.llm.repeated_passages import RUN, anchored_runs, phrases, without_repeats
+from faultline.llm.words import table, words_of
 from tests.llm.conftest import SCHEMA, prose
 
 
-
 def plain(rows):
     """Id, words, removed words and what is left of each distinct (id, text), for ids without a second text."""
     seen, out = set(), {}
@@ -49,21 +47,24 @@ def test_equals_a_plain_search(spark, monkeypatch):
 
 
 def test_factors_name_their_source(spark):
-    a, b = prose(1, 50).split(), prose(2, 40).split()
-    texts = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(["new", *a[10:40], *b[:25], "end"]))]
-    last = without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id = 3").first()
-    assert [tuple(f) for f in last.factors] == [(1, 30, 1, 10), (31, 25, 2, 0)]
-    assert (last.n_removed, last.kept) == (55, "new end")
-
-
-def test_equal_runs_name_equal_anchors():
-    passage, tails = prose(5, 60), []
+    a, b = prose(1, 150).split(), prose(2, 40).split()
+    texts = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(["new", *a[10:140], *b[:25], "end"])), (4, " ".join(a[9:40]))]
+    rows = {r.doc_id: r for r in without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    (start, length, first), (second_start, second_length, second) = rows[3].factors
+    assert (start, length, second_start, second_length) == (1, 130, 131, 25)
+    assert (first, second) == (10, len(texts[0][1]))
+    assert [tuple(f) for f in rows[4].factors] == [(0, 31, 9)]
+    assert (rows[3].n_removed, rows[3].kept) == (155, "new end")
+
+
+def test_copies_are_cut_alike():
+    passage, tails = prose(5, 300), []
     for before in ("", prose(6, 33) + " "):
         [words] = words_of(pa.array([before + passage]))
-        runs, _, named, places = anchors(words)
-        short, at = windows(words, ANCHOR)
-        assert set(named) == set(short[np.isin(at, places)])
-        tails.append(list(zip(runs[-41:], named[-41:])))
+        runs, text, start, named = anchored_runs(words)
+        first, anchors, cuts = phrases(runs, text, named)
+        assert set(anchors) == set(named)
+        tails.append([(runs[a], anchors[b]) for a, b in zip(first, cuts)][-4:])
     assert tails[0] == tails[1]
 
 
