@@ -5,7 +5,7 @@ parts of a document by factors: so many words copied from an earlier place. The
 index of the reference lies in blocks by hash, and each part is looked up in the
 one block that can hold it. The parse takes the longest factors first:
 
-1. Texts are cut into phrases of about 30 words, at places that depend on the
+1. Texts are cut into phrases of about 50 words, at places that depend on the
    words around them, so copies are cut alike. A phrase reaches 19 words into the
    next one, which makes every run of 20 words part of one phrase. A phrase that
    occurs earlier is a factor as a whole.
@@ -20,20 +20,22 @@ name equal anchors, so only those whose anchor is named twice can be repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.frequent_keys import join_by_key
 from faultline.llm.words import Words, sequence_hashes, stored, windows, words_of
 
+# Equal runs come one after the other by id, then by their first word; texts with the same id and words are told apart.
+PLACE = "struct(id, start, version)"
 RUN = 20
 ANCHOR = 8
 INSIDE = RUN - ANCHOR + 1  # anchors in a run
-CUT_MASK = np.uint64(3)  # one anchor in four begins a phrase
+CUT_MASK = np.uint64(7)  # one anchor in eight begins a phrase
 
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
@@ -73,11 +75,12 @@ def phrases(runs: np.ndarray, text: np.ndarray, named: np.ndarray) -> tuple[np.n
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
-    """All phrases: version (of the text), phrase (hash), start, length (in runs) and anchors."""
+    """All phrases: id, version (of the text), phrase (hash), start, length (in runs) and anchors."""
+    kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column(1)):
+            for words in words_of(batch.column(2)):
                 runs, text, start, named = anchored_runs(words)
                 if not len(runs):
                     continue
@@ -85,36 +88,27 @@ def _phrases(docs: DataFrame) -> DataFrame:
                 ends = np.append(first[1:], len(runs))
                 lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(anchors)).astype(np.int32)),
                                                  pa.array(anchors.view(np.int64)))
+                rows = pa.array(words.first + text[first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(words.first + text[first])),
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
                      pa.array(sequence_hashes(runs, first, ends).view(np.int64)), pa.array(start[first].astype(np.int32)),
                      pa.array((ends - first).astype(np.int32)), lists],
-                    names=["version", "phrase", "start", "length", "anchors"])
-
-    return docs.select("version", "text").mapInArrow(run, "version long, phrase long, start int, length int, anchors array<long>")
-
+                    names=["id", "version", "phrase", "start", "length", "anchors"])
 
-def _places(docs: DataFrame) -> DataFrame:
-    """Where each text begins in the corpus: version, place. Texts follow each other by id and take a place per byte."""
-    texts = docs.select("id", "version", F.octet_length("text").cast("long").alias("n")).where(F.col("n") > 0).distinct()
-    ranged = stored(texts.repartitionByRange("id", "version").withColumn("part", F.spark_partition_id()))
-    sizes = sorted((r.part, r.size) for r in ranged.groupBy("part").agg(F.sum("n").alias("size")).collect())
-    before = [0, *accumulate(size for _, size in sizes)]
-    offsets = docs.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(sizes, before)], "part int, before long")
-    inside = F.sum("n").over(Window.partitionBy("part").orderBy("id", "version").rowsBetween(Window.unboundedPreceding, -1))
-    return stored(ranged.withColumn("inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(offsets), "part")
-                  .select("version", (F.col("before") + F.col("inside")).alias("place")))
+    return docs.select("id", "version", "text").mapInArrow(
+        run, f"id {kind}, version long, phrase long, start int, length int, anchors array<long>")
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """The runs of new phrases whose anchor is named twice: version, start, run (hash) and place.
+    """The runs of new phrases whose anchor is named twice: id, version, start and run (hash).
 
-    ``docs`` has columns version, text, place, new (start and length of each new phrase) and anchors (named twice).
+    ``docs`` has columns id, version, text, new (start and length of each new phrase) and anchors (named twice).
     """
+    kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column(1)):
+            for words in words_of(batch.column(2)):
                 runs, text, start, named = anchored_runs(words)
                 keep = np.zeros(len(runs), bool)
                 for k in range(len(words.offsets) - 1):
@@ -125,43 +119,45 @@ def _runs(docs: DataFrame) -> DataFrame:
                     np.add.at(inside, new.field(0).to_numpy() + new.field(1).to_numpy(), -1)
                     keep[own] = (np.cumsum(inside)[:-1] > 0) & np.isin(named[own], anchors.to_numpy().view(np.uint64))
                 rows = pa.array(words.first + text[keep])
-                place = batch.column(2).take(rows).to_numpy() + start[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), pa.array(start[keep].astype(np.int32)), pa.array(runs[keep].view(np.int64)),
-                     pa.array(place)], names=["version", "start", "run", "place"])
-
-    return docs.select("version", "text", "place", "new", "anchors").mapInArrow(
-        run, "version long, start int, run long, place long")
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start[keep].astype(np.int32)),
+                     pa.array(runs[keep].view(np.int64))], names=["id", "version", "start", "run"])
 
-
-def _sources(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with the first place (source) of what ``key`` stands for."""
-    index = stored(rows.groupBy(key).agg(F.min("place").alias("source"), F.count("*").alias("times")))
-    return join_by_key(rows, index, key, "times").drop("times")
+    return docs.select("id", "version", "text", "new", "anchors").mapInArrow(
+        run, f"id {kind}, version long, start int, run long")
 
 
 def factors(docs: DataFrame) -> DataFrame:
-    """What is copied from earlier places: version, start, length (in runs), source (place in the corpus)."""
-    places = _places(docs)
-    all_phrases = stored(_phrases(docs).join(places, "version").withColumn("place", F.col("place") + F.col("start")))
-    found = stored(_sources(all_phrases, "phrase").drop("phrase"))
-    new = found.where("place = source")
-    anchors = new.select("version", F.explode("anchors").alias("anchor"))
+    """What is copied from earlier places: version, start, length (in runs), source (id, start, version)."""
+    phrases = stored(_phrases(docs))
+    index = stored(phrases.groupBy("phrase").agg(F.min(F.expr(PLACE)).alias("source"), F.count("*").alias("times"),
+                                                 F.first("length").alias("length"), F.first("anchors").alias("anchors")))
+    long = join_by_key(phrases.drop("anchors"), index.where("times > 1").select("phrase", "source", "times"), "phrase", "times")
+
+    anchors = index.select(F.col("source.version").alias("version"), F.explode("anchors").alias("anchor"))
     named = stored(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"))
     # What is gathered in a row belongs to one text.
     by_text = join_by_key(anchors, named, "anchor", "times").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
-    new = new.groupBy("version").agg(F.collect_set(F.struct("start", "length")).alias("new"))
-    runs = stored(_runs(docs.join(by_text.join(new, "version").join(places, "version"), "version")))
-    short = _sources(runs, "run").select("version", "start", F.lit(1).alias("length"), "source", "place")
-    return found.select(*short.columns).union(short).where("place > source").drop("place")
-
-
-def longest(starts: np.ndarray, lengths: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int]]:
-    """One text's factors in order, those that go on in the same source made one: first word, words, source."""
-    goes_on = (starts[1:] == starts[:-1] + lengths[:-1]) & (sources[1:] == sources[:-1] + lengths[:-1])
+    new = index.groupBy("source.version").agg(F.collect_list(F.struct("source.start", "length")).alias("new"))
+    runs = stored(_runs(docs.join(by_text.join(new, "version"), "version")))
+    first = stored(runs.groupBy("run").agg(F.min(F.expr(PLACE)).alias("source"), F.count("*").alias("times")).where("times > 1"))
+    short = join_by_key(runs, first, "run", "times").withColumn("length", F.lit(1))
+    later = f"{PLACE} > source"
+    return long.where(later).select("version", "start", "length", "source").union(
+        short.where(later).select("version", "start", "length", "source"))
+
+
+def longest(copied: pa.StructArray) -> list[dict]:
+    """One text's factors in order, those that go on in the same source made one; lengths in words."""
+    starts, lengths = (copied.field(k).to_numpy().astype(np.int64) for k in range(2))
+    source_id, source_start, source_version = copied.field(2).flatten()
+    places, versions = source_start.to_numpy(), source_version.to_numpy()
+    goes_on = ((starts[1:] == starts[:-1] + lengths[:-1]) & (places[1:] == places[:-1] + lengths[:-1])
+               & (versions[1:] == versions[:-1]))
     cuts = np.concatenate([[0], np.flatnonzero(~goes_on) + 1])
     last = np.append(cuts[1:], len(starts)) - 1
-    return list(zip(starts[cuts].tolist(), (starts[last] + lengths[last] - starts[cuts] + RUN - 1).tolist(), sources[cuts].tolist()))
+    columns = starts[cuts], starts[last] + lengths[last] - starts[cuts] + RUN - 1, source_id.take(pa.array(cuts)), places[cuts]
+    return [dict(zip(("start", "length", "source_id", "source_start"), f)) for f in zip(*(c.tolist() for c in columns))]
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,11 +166,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A word goes if it lies in a run of 20 words that also starts earlier: in a document with a smaller id, or before in
     the same one. Only the given texts count, not what is left of them. Words are split at ASCII white space and compared
     as they are, by 64-bit hashes of whole runs. ``kept`` is what stays, joined by single spaces. ``factors`` lists what
-    went: start and length in words, and source, the place it is copied from. Equal sources mean the same earlier text,
-    and factors may overlap.
+    went, in words: start and length, and the source_id and source_start it is copied from. Factors may overlap.
 
     A null text counts as empty. A null id comes before all others. Rows that repeat id and text count as one document
-    and share its result; texts with the same id come one after the other in a fixed order.
+    and share its result. Different texts with one id count as one document, too: of equal runs the one further in goes,
+    and all but one of those at the same place.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("version"), text.alias("text"))
@@ -187,19 +183,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 words = text.as_py().encode().split()
                 keep, parsed = np.ones(len(words), bool), []
                 if copied.is_valid:
-                    parsed = longest(*(copied.values.field(k).to_numpy().astype(np.int64) for k in range(3)))
-                    for start, length, _ in parsed:
-                        keep[start:start + length] = False
+                    parsed = longest(copied.values)
+                    for factor in parsed:
+                        keep[factor["start"]:factor["start"] + factor["length"]] = False
                 kept = b" ".join(words if keep.all() else compress(words, keep)).decode()
-                rows.append((len(words), len(words) - int(keep.sum()), kept,
-                             [dict(zip(("start", "length", "source"), f)) for f in parsed]))
+                rows.append((len(words), len(words) - int(keep.sum()), kept, parsed))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
                                              names=["id", "n_words", "n_removed", "kept", "factors"])
 
-    factor = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())])
+    whole = docs.join(copied, "version", "left").select("id", "text", "copied")
+    factor = pa.struct([("start", pa.int64()), ("length", pa.int64()),
+                        ("source_id", docs.select("id").limit(0).toArrow().schema.field("id").type), ("source_start", pa.int64())])
     types = [pa.int64(), pa.int64(), pa.string(), pa.list_(factor)]
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.join(copied, "version", "left").select("id", "text", "copied").mapInArrow(
-        run, f"id {kind}, n_words long, n_removed long, kept string, factors array<struct<start: long, length: long, source: long>>"
-    ).withColumnRenamed("id", id_col)
+    return whole.mapInArrow(run, f"id {kind}, n_words long, n_removed long, kept string, factors array<struct<start: long, "
+                                 f"length: long, source_id: {kind}, source_start: long>>").withColumnRenamed("id", id_col)

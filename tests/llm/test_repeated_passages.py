@@ -50,10 +50,8 @@ def test_factors_name_their_source(spark):
     a, b = prose(1, 150).split(), prose(2, 40).split()
     texts = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(["new", *a[10:140], *b[:25], "end"])), (4, " ".join(a[9:40]))]
     rows = {r.doc_id: r for r in without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    (start, length, first), (second_start, second_length, second) = rows[3].factors
-    assert (start, length, second_start, second_length) == (1, 130, 131, 25)
-    assert (first, second) == (10, len(texts[0][1]))
-    assert [tuple(f) for f in rows[4].factors] == [(0, 31, 9)]
+    assert [tuple(f) for f in rows[3].factors] == [(1, 130, 1, 10), (131, 25, 2, 0)]
+    assert [tuple(f) for f in rows[4].factors] == [(0, 31, 1, 9)]
     assert (rows[3].n_removed, rows[3].kept) == (155, "new end")
 
 
