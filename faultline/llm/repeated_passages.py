@@ -137,7 +137,7 @@ def factors(docs: DataFrame) -> DataFrame:
     anchors = index.select(F.col("source.version").alias("version"), F.explode("anchors").alias("anchor"))
     named = stored(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"))
     # What is gathered in a row belongs to one text.
-    by_text = join_by_key(anchors, named, "anchor", "times").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
+    by_text = join_by_key(anchors, named, "anchor", "times").groupBy("version").agg(F.collect_list("anchor").alias("anchors"))
     new = index.groupBy("source.version").agg(F.collect_list(F.struct("source.start", "length")).alias("new"))
     runs = stored(_runs(docs.join(by_text.join(new, "version"), "version")))
     first = stored(runs.groupBy("run").agg(F.min(F.expr(PLACE)).alias("source"), F.count("*").alias("times")).where("times > 1"))
@@ -149,6 +149,8 @@ def factors(docs: DataFrame) -> DataFrame:
 
 def longest(copied: pa.StructArray) -> list[dict]:
     """One text's factors in order, those that go on in the same source made one; lengths in words."""
+    _, order = np.unique(copied.field(0).to_numpy(), return_index=True)  # a repeated row gives the same factors again
+    copied = copied.take(pa.array(order))
     starts, lengths = (copied.field(k).to_numpy().astype(np.int64) for k in range(2))
     source_id, source_start, source_version = copied.field(2).flatten()
     places, versions = source_start.to_numpy(), source_version.to_numpy()
@@ -174,7 +176,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("version"), text.alias("text"))
-    copied = factors(docs).groupBy("version").agg(F.array_sort(F.collect_set(F.struct("start", "length", "source"))).alias("copied"))
+    copied = factors(docs).groupBy("version").agg(F.collect_list(F.struct("start", "length", "source")).alias("copied"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
