@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import col, double_columns, finite_or_null, INF
 from faultline.operators.quantiles import quantile_values
+from faultline.session import stored
 
 #: Columns the cleaning job never drops or changes.
 PROTECTED = ("module_id", "dataset", "label")
@@ -40,10 +40,19 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def duplicate_report(spark: SparkSession, rows_in: int, rows_out: int) -> DataFrame:
-    """One row: rows in, rows kept, rows removed (counts come from Spark actions)."""
-    return spark.createDataFrame([(rows_in, rows_out, rows_in - rows_out)],
-                                 "rows_in bigint, rows_out bigint, rows_removed bigint")
+#: How many equal rows a distinct row stands for.
+COPIES = "n_copies"
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """As ``drop_duplicate_rows``, with the number of equal rows in ``COPIES``, so that nothing is read twice to count them."""
+    return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def duplicate_report(distinct: DataFrame) -> DataFrame:
+    """One row for the result of ``distinct_rows``: rows in, rows kept, rows removed."""
+    counts = distinct.agg(F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"), F.count(F.lit(1)).alias("rows_out"))
+    return counts.withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:
@@ -108,8 +117,8 @@ class CleaningPlan:
         )
 
 
-def fit_cleaning(raw: DataFrame | None, deduped_finite: DataFrame, protected=PROTECTED,
-                 sparse_limit: float = SPARSE_LIMIT, rows_in: int | None = None) -> CleaningPlan:
+def fit_cleaning(deduped_finite: DataFrame, protected=PROTECTED, sparse_limit: float = SPARSE_LIMIT,
+                 rows_in: int | None = None) -> CleaningPlan:
     """Decide every column drop and every median in one pass over the step-2 rows."""
     doubles = [c for c in double_columns(deduped_finite) if c not in protected]
     others = [c for c in deduped_finite.columns if c not in protected and c not in doubles]
@@ -121,9 +130,7 @@ def fit_cleaning(raw: DataFrame | None, deduped_finite: DataFrame, protected=PRO
         aggs.append(F.count(col(c)).alias(f"o{j}"))
     stats = deduped_finite.agg(*aggs).first()
     n = stats["__rows"]
-    if rows_in is None and raw is not None:
-        rows_in = raw.count()
-    plan = CleaningPlan(columns_in=list(deduped_finite.columns), rows_in=rows_in, rows_deduped=n)
+    plan = CleaningPlan(list(deduped_finite.columns), rows_in, n)
     for j, c in enumerate(others):
         if stats[f"o{j}"] == 0:
             plan.empty.append(c)
@@ -165,18 +172,15 @@ def apply_cleaning(deduped_finite: DataFrame, plan: CleaningPlan) -> DataFrame:
     return filled.select(*[col(c) for c in plan.kept_columns])
 
 
-def clean_table(raw: DataFrame, protected=PROTECTED, sparse_limit: float = SPARSE_LIMIT,
-                persist: bool = True, count_input: bool = False) -> tuple[DataFrame, CleaningPlan]:
+def clean_table(raw: DataFrame, protected=PROTECTED, sparse_limit: float = SPARSE_LIMIT) -> tuple[DataFrame, CleaningPlan]:
     """The whole cleaning job over a combined module table.
 
     Returns the cleaned table and the fitted plan (its ``report`` lists rows
-    removed and columns dropped per step; ``count_input`` adds the one extra
-    scan needed to count the rows removed by deduplication).
+    removed and columns dropped per step).
     """
-    deduped = null_non_finite(drop_duplicate_rows(raw))
-    if persist:
-        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
-    plan = fit_cleaning(raw if count_input else None, deduped, protected, sparse_limit)
+    distinct = stored(null_non_finite(distinct_rows(raw)))
+    deduped = distinct.drop(COPIES)
+    plan = fit_cleaning(deduped, protected, sparse_limit, duplicate_report(distinct).first()["rows_in"])
     return apply_cleaning(deduped, plan), plan
 
 

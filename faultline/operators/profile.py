@@ -16,6 +16,7 @@ import numpy as np
 from faultline.operators.quantiles import exact_quantiles
 from faultline.functions.columns import col, numeric_columns
 from faultline.operators import moments as M
+from faultline.session import stored
 
 HISTOGRAM_FEATURES = ("loc", "v_g", "ev_g", "iv_g")
 HISTOGRAM_BINS = 40
@@ -37,20 +38,36 @@ def preview(df: DataFrame, key: str = "module_id", n: int = 5) -> DataFrame:
     return df.orderBy(col(key)).limit(n)
 
 
-def label_distribution(df: DataFrame, target: str = "label") -> DataFrame:
-    """Rows per class and their share of all rows (window over the grouped rows only)."""
-    counts = df.groupBy(col(target).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+def module_counts(df: DataFrame, target: str = "label") -> DataFrame:
+    """Modules per dataset and class, per dataset, and per class, counted in one pass: (level, dataset, label, n_rows)."""
+    keys = df.select("dataset", col(target).alias("label"))
+    return keys.groupingSets([["dataset", "label"], ["dataset"], ["label"]], "dataset", "label").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n_rows"))
+
+
+#: What ``level`` says a row of ``module_counts`` counts.
+DATASET_AND_CLASS, DATASET, CLASS = 0, 1, 2
+
+
+def _level(counts: DataFrame, level: int) -> DataFrame:
+    return counts.where(F.col("level") == level)
+
+
+def label_distribution(counts: DataFrame) -> DataFrame:
+    """Modules per class and their share of all (window over the grouped rows only)."""
     total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.select("label", "n_rows", (F.col("n_rows") / total).alias("fraction"))
+    return _level(counts, CLASS).select("label", "n_rows", (F.col("n_rows") / total).alias("fraction"))
 
 
-def dataset_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"))
+def dataset_counts(counts: DataFrame) -> DataFrame:
+    """Modules per dataset."""
+    return _level(counts, DATASET).select("dataset", "n_rows")
 
 
-def label_counts_by_dataset(df: DataFrame, target: str = "label") -> DataFrame:
-    counts = df.groupBy("dataset", col(target).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.withColumn("dataset_rows", F.sum("n_rows").over(Window.partitionBy("dataset")))
+def label_counts_by_dataset(counts: DataFrame) -> DataFrame:
+    """Modules per dataset and class, with the size of the dataset."""
+    size = F.sum("n_rows").over(Window.partitionBy("dataset"))
+    return _level(counts, DATASET_AND_CLASS).select("dataset", "label", "n_rows", size.alias("dataset_rows"))
 
 
 def describe_numeric(df: DataFrame, exclude: tuple[str, ...] = ("module_id",)) -> DataFrame:
@@ -75,10 +92,12 @@ def describe_numeric(df: DataFrame, exclude: tuple[str, ...] = ("module_id",)) -
     )
 
 
-def positive_rate_by_dataset(df: DataFrame, target: str = "label") -> DataFrame:
-    rates = df.groupBy("dataset").agg(F.avg(col(target).cast("double")).alias("defect_rate"))
+def positive_rate_by_dataset(counts: DataFrame) -> DataFrame:
+    """Datasets ranked by their share of defective modules."""
+    labelled = _level(counts, DATASET_AND_CLASS).where(F.col("label").isNotNull())
+    rate = F.sum(F.col("label") * F.col("n_rows")).cast("double") / F.sum("n_rows")
     rank = F.row_number().over(Window.orderBy(F.desc("defect_rate"), F.asc("dataset")))
-    return rates.select("dataset", "defect_rate", rank.cast("int").alias("rank"))
+    return labelled.groupBy("dataset").agg(rate.alias("defect_rate")).select("dataset", "defect_rate", rank.cast("int").alias("rank"))
 
 
 def histogram_bounds(df: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
@@ -175,10 +194,11 @@ def profile_sections(df: DataFrame, features: list[str], target: str = "label")
                                 for m in metrics])).alias("kv")).select("section", "key", "kv.metric", "kv.value")
 
     ov = table_overview(df)
+    counts = stored(module_counts(df, target))
     parts = [
         melt("overview", ov, F.lit("table"), ["n_rows", "n_columns", "n_numeric_columns"]),
-        melt("label_distribution", label_distribution(df, target), F.col("label"), ["n_rows", "fraction"]),
-        melt("dataset_counts", dataset_counts(df), F.col("dataset"), ["n_rows"]),
+        melt("label_distribution", label_distribution(counts), F.col("label"), ["n_rows", "fraction"]),
+        melt("dataset_counts", dataset_counts(counts), F.col("dataset"), ["n_rows"]),
         melt("describe", describe_numeric(df), F.col("column_name"),
              ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         melt("histogram", feature_histograms(df), F.concat_ws("#", "feature", "bin"), ["lower", "upper", "n_rows"]),

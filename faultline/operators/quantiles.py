@@ -22,11 +22,11 @@ Nulls and NaN are ignored (callers turn non-finite values into nulls first).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import col
+from faultline.session import stored
 
 #: Sketch accuracy: the rank error of the bracket is at most n / ACCURACY.
 ACCURACY = 10_000
@@ -44,11 +44,6 @@ def _long(df: DataFrame, columns: list[str], groups: list[str]) -> DataFrame:
             .where(F.col("v").isNotNull() & ~F.isnan("v")))
 
 
-def _kept(small: DataFrame) -> DataFrame:
-    """A table of a row per group, column and quantile, stored since several passes read it."""
-    return small.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _sent(brackets: DataFrame) -> DataFrame:
     return F.broadcast(brackets) if brackets.count() <= MOST_SENT else brackets
 
@@ -70,7 +65,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], group
     ends = [(max(0.0, p - delta), min(1.0, p + delta)) for p in probs]
     ends_at = sorted({e for pair in ends for e in pair})
     sketch = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", ends_at, accuracy).alias("qs"))
-    brackets = _kept(sketch.select(*keys, "n", F.inline(F.array(*[
+    brackets = stored(sketch.select(*keys, "n", F.inline(F.array(*[
         F.struct(F.lit(float(p)).alias("prob"), F.col("qs")[ends_at.index(lo)].alias("lo"), F.col("qs")[ends_at.index(hi)].alias("hi"))
         for p, (lo, hi) in zip(probs, ends)]))))
     below, inside = F.col("v") < F.col("lo"), F.col("v").between(F.col("lo"), F.col("hi"))
@@ -79,7 +74,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], group
     bracket = [*keys, "n", "prob", "lo", "hi"]
     while True:
         tagged = long.join(_sent(brackets), keys)
-        counts = _kept(tagged.groupBy(*bracket).agg(
+        counts = stored(tagged.groupBy(*bracket).agg(
             F.count_if(below).alias("below"), F.count_if(inside).alias("inside"),
             F.approx_count_distinct(F.when(inside, F.col("v"))).alias("distinct")))
         missed = (first < F.col("below")) | (last >= F.col("below") + F.col("inside"))
@@ -99,7 +94,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], group
         narrowed = grid.select(*keys, "n", "prob", F.element_at("qs", at(first, -2) + 1).alias("lo"),
                                F.element_at("qs", at(last, 3) + 1).alias("hi"))
         good = counts.where(~missed & (F.col("distinct") <= most_values)).select(*bracket)
-        brackets = _kept(good.select(*keys, "n", "prob", "lo", "hi").unionByName(narrowed))
+        brackets = stored(good.select(*keys, "n", "prob", "lo", "hi").unionByName(narrowed))
     values = (tagged.where(inside).groupBy(*keys, "prob", "v").agg(F.count(F.lit(1)).alias("cnt"))
               .join(counts.select(*keys, "prob", "n", "below"), [*keys, "prob"]))
     order = Window.partitionBy(*keys, "prob").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)

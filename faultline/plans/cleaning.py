@@ -6,35 +6,30 @@ folder of Parquet tables (``module_metrics.parquet`` and friends).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import clean as C
 from faultline.operators.features import column_roles
-from faultline.session import output_folder
+from faultline.session import output_folder, stored
 from faultline.sources.tables import SHORT_FEATURES, read_module_metrics, write_parquet_table
 
 
 def step2_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated rows with NaN and infinities as null (persisted: several decisions read them)."""
-    raw = read_module_metrics(spark, tables_dir)
-    return C.null_non_finite(C.drop_duplicate_rows(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Deduplicated rows with NaN and infinities as null (stored: several decisions read them)."""
+    return stored(C.null_non_finite(C.drop_duplicate_rows(read_module_metrics(spark, tables_dir))))
 
 
 def cleaned_modules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.CleaningPlan]:
-    """The cleaned module table (persisted) with its fitted cleaning plan."""
-    cleaned, plan = C.clean_table(read_module_metrics(spark, tables_dir))
-    return cleaned.persist(StorageLevel.MEMORY_AND_DISK), plan
+    """The cleaned module table with its fitted cleaning plan."""
+    return C.clean_table(read_module_metrics(spark, tables_dir))
 
 
 def write_cleaned(raw: DataFrame, out_dir: str, protected: tuple[str, ...] = C.PROTECTED) -> DataFrame:
     """Cleans ``raw`` and writes ``cleaned`` and ``report`` under ``out_dir``, overwriting; returns the written table."""
     spark = raw.sparkSession
-    rows = C.null_non_finite(C.drop_duplicate_rows(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    plan = C.fit_cleaning(raw, rows, protected)
-    write_parquet_table(C.apply_cleaning(rows, plan), f"{out_dir}/cleaned")
+    cleaned, plan = C.clean_table(raw, protected)
+    write_parquet_table(cleaned, f"{out_dir}/cleaned")
     write_parquet_table(plan.report(spark), f"{out_dir}/report")
-    rows.unpersist()
     return spark.read.parquet(f"{out_dir}/cleaned")
 
 
@@ -43,13 +38,17 @@ def clean_module_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_cleaned(read_module_metrics(spark, tables_dir), output_folder(spark, "clean-modules", out_dir))
 
 
-def dedupe_modules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.drop_duplicate_rows(read_module_metrics(spark, tables_dir))
+def dedupe_modules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One copy of each distinct module record, written to ``modules`` under ``out_dir`` or a fresh shared folder.
 
-
-def dedupe_modules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_module_metrics(spark, tables_dir)
-    return C.duplicate_report(spark, raw.count(), C.drop_duplicate_rows(raw).count())
+    The written table also has the number of copies. ``report`` beside it says how many records came in, stayed and were
+    removed.
+    """
+    out_dir = output_folder(spark, "distinct-modules", out_dir)
+    write_parquet_table(C.distinct_rows(read_module_metrics(spark, tables_dir)), f"{out_dir}/modules")
+    modules = spark.read.parquet(f"{out_dir}/modules")
+    write_parquet_table(C.duplicate_report(modules), f"{out_dir}/report")
+    return modules.drop(C.COPIES)
 
 
 def null_non_finite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,13 +65,13 @@ def sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = step2_rows(spark, tables_dir)
-    plan = C.fit_cleaning(None, rows)
+    plan = C.fit_cleaning(rows)
     return C.column_medians(rows, exclude=plan.empty + list(plan.sparse))
 
 
 def constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = step2_rows(spark, tables_dir)
-    plan = C.fit_cleaning(None, rows)
+    plan = C.fit_cleaning(rows)
     gone = set(plan.empty) | set(plan.sparse)
     imputed = C.impute_with(rows.select(*[c for c in rows.columns if c not in gone]),
                             {c: m for c, (m, _) in plan.medians.items()})

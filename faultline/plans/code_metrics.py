@@ -8,22 +8,20 @@ text) and every metric is an aggregate over them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import code_metrics as CM
 from faultline.plans.preprocessing import apply_saved, preprocessing, save_preprocessor
-from faultline.session import output_folder
+from faultline.session import output_folder, stored
 from faultline.sources.tables import CANONICAL_ARFF_FEATURES, SHORT_FEATURES, SOURCE_FILES_SCHEMA, read_table, table_path
 from faultline.streaming.latest import upsert_latest
 
 
 def corpus_metrics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(source rows, per-file metrics); the metrics are persisted since several reports read them."""
+    """Source rows and their per-file metrics."""
     sources = read_table(spark, tables_dir, "source_files")
-    metrics = CM.file_metrics(CM.code_facts(sources)).persist(StorageLevel.MEMORY_AND_DISK)
-    return sources, metrics
+    return sources, CM.file_metrics(CM.code_facts(sources))
 
 
 def code_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +89,11 @@ def code_metrics_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per repository, over latest versions: files, unparsable files, total and median size, median vocabulary."""
-    return CM.repo_summary(code_metrics_latest(spark, tables_dir))
+    """Per repository, over latest versions: files, unparsable files, total and median size, median vocabulary.
+
+    The metrics are stored first: medians take several passes, and text is to be parsed once.
+    """
+    return CM.repo_summary(stored(code_metrics_latest(spark, tables_dir)))
 
 
 def code_metrics_as_modules(metrics: DataFrame, features: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The preprocessing job: split, prune, impute, scale and oversample the cleaned modules.
 
 Decisions use train rows only and apply to both splits. The split is
-computed once and persisted; every later step (pruning, imputer, scaler,
+computed once and stored; every later step (pruning, imputer, scaler,
 oversampler) reads that same split. Each fit is an aggregate returning
 O(p) or O(p^2) numbers; the holdout side is a projection.
 """
@@ -14,7 +14,6 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from faultline.operators.scale import IqrScaler, PruningRecord, TrainMedianImput
 from faultline.operators.split import TEST, TRAIN, stratified_split
 from faultline.plans.cleaning import cleaned_modules
 from faultline.operators.smote import smote
-from faultline.session import cut_lineage, output_folder
+from faultline.session import output_folder, stored
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -35,7 +34,7 @@ TEST_SHARE = 0.2
 
 @dataclass
 class SplitModules:
-    """Cleaned modules with their split (persisted once, read by every later step)."""
+    """Cleaned modules with their split (stored once, read by every later step)."""
 
     rows: DataFrame
     roles: ColumnRoles
@@ -55,11 +54,13 @@ class SplitModules:
         return self.rows.where(F.col("split") == TEST)
 
 
+def split_table(cleaned: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> SplitModules:
+    """The split of any cleaned table with the columns module_id and label; all its other numbers are features."""
+    return SplitModules(stored(stratified_split(cleaned, test_share=test_share, seed=seed)), column_roles(cleaned))
+
+
 def split_modules(spark: SparkSession, tables_dir: str, seed: int = SEED, test_share: float = TEST_SHARE) -> SplitModules:
-    cleaned, _ = cleaned_modules(spark, tables_dir)
-    roles = column_roles(cleaned)
-    rows = stratified_split(cleaned, test_share=test_share, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
-    return SplitModules(rows, roles)
+    return split_table(cleaned_modules(spark, tables_dir)[0], seed, test_share)
 
 
 @dataclass
@@ -267,7 +268,7 @@ def oversample(fitted: FittedPreprocessing, approx: bool = False, seed: int = SE
 
 @dataclass
 class ModelInputs:
-    """Balanced train rows and untouched test rows, lineage cut once for every later fit."""
+    """Balanced train rows and untouched test rows, stored once for every later fit."""
 
     fitted: FittedPreprocessing
     rows: DataFrame  # row_id, split, label, is_synthetic, features
@@ -286,18 +287,19 @@ class ModelInputs:
 
 
 def model_inputs(spark: SparkSession, tables_dir: str, seed: int = SEED, model_path: str | None = None) -> ModelInputs:
+    """Model-ready rows of the module table, see ``inputs_of``."""
+    return inputs_of(split_modules(spark, tables_dir), seed, model_path)
+
+
+def inputs_of(split: SplitModules, seed: int = SEED, model_path: str | None = None) -> ModelInputs:
     """Model-ready rows by a preprocessor fitted here, or by the saved one at ``model_path``."""
-    if model_path:
-        fitted = FittedPreprocessing(split_modules(spark, tables_dir), None, load_preprocessor(model_path))
-    else:
-        fitted = preprocessing(spark, tables_dir)
+    fitted = FittedPreprocessing(split, None, load_preprocessor(model_path)) if model_path else fit_preprocessing(split)
     train = oversample(fitted, seed=seed).select("row_id", F.lit(TRAIN).alias("split"), "label", "is_synthetic",
                                                  "features")
     test = fitted.scaled.where(F.col("split") == TEST).select(
         F.col("module_id").alias("row_id"), F.lit(TEST).alias("split"), "label", F.lit(False).alias("is_synthetic"),
         "features")
-    rows = cut_lineage(train.unionByName(test))
-    return ModelInputs(fitted, rows)
+    return ModelInputs(fitted, stored(train.unionByName(test)))
 
 
 def balance_report(split: SplitModules, resampled: DataFrame, n_features: int) -> DataFrame:
@@ -327,8 +329,12 @@ def prepare_model_inputs(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     The fitted preprocessor is saved too if ``model_path`` is given.
     """
-    out_dir = output_folder(spark, "model-inputs", out_dir)
-    inputs = model_inputs(spark, tables_dir)
+    return write_inputs(model_inputs(spark, tables_dir), output_folder(spark, "model-inputs", out_dir), model_path)
+
+
+def write_inputs(inputs: ModelInputs, out_dir: str, model_path: str | None = None) -> DataFrame:
+    """Writes model inputs and their class balance as ``prepare_model_inputs`` does; returns train and test rows."""
+    spark = inputs.rows.sparkSession
     inputs.train.write.mode("overwrite").parquet(f"{out_dir}/train")
     inputs.test.write.mode("overwrite").parquet(f"{out_dir}/test")
     train, test = spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/test")

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import profile as P
+from faultline.operators.clean import drop_duplicate_rows
 from faultline.operators.features import column_roles
 from faultline.plans.cleaning import cleaned_modules
 from faultline.sources.tables import read_module_metrics
 
 
+def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset and label of every distinct module. Cleaning changes neither, so counts need no cleaned table."""
+    return drop_duplicate_rows(read_module_metrics(spark, tables_dir)).select("dataset", "label")
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned_modules(spark, tables_dir)[0]
 
@@ -19,20 +25,20 @@ def table_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.label_distribution(_clean(spark, tables_dir))
+    return P.label_distribution(P.module_counts(_distinct(spark, tables_dir)))
 
 
 def label_distribution_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class balance before cleaning (repeated rows counted)."""
-    return P.label_distribution(read_module_metrics(spark, tables_dir))
+    return P.label_distribution(P.module_counts(read_module_metrics(spark, tables_dir)))
 
 
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.dataset_counts(_clean(spark, tables_dir))
+    return P.dataset_counts(P.module_counts(_distinct(spark, tables_dir)))
 
 
 def label_counts_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.label_counts_by_dataset(_clean(spark, tables_dir))
+    return P.label_counts_by_dataset(P.module_counts(_distinct(spark, tables_dir)))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positive_rate_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.positive_rate_by_dataset(_clean(spark, tables_dir))
+    return P.positive_rate_by_dataset(P.module_counts(_distinct(spark, tables_dir)))
 
 
 def feature_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,20 @@ def output_folder(spark: SparkSession, name: str, given: str | None = None) -> s
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for readers to come: Parquet in the shared checkpoint folder, read back.
+
+    Nothing stays in the executors' memory or on their disks, so a long session doesn't fill them, and a lost executor
+    loses nothing. Where no folder is configured the frame is persisted instead.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        from pyspark import StorageLevel
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = output_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors never replay its lineage.
 

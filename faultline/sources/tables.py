@@ -99,19 +99,22 @@ def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     df.write.mode("overwrite").options(**CSV_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of a CSV table as text; an empty field is null if unquoted, else empty text. Broken lines fail the read."""
-    return spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\0", mode="FAILFAST").csv(path)
+def read_csv_table(spark: SparkSession, path: str, row_per_line: bool = False) -> DataFrame:
+    """All columns of a CSV table as text; an empty field is null if unquoted, else empty text. Broken lines fail the read.
+
+    ``row_per_line`` promises that no field holds a line break. A large file is then read by many tasks, not by one.
+    """
+    return spark.read.options(**CSV_FORMAT, multiLine=not row_per_line, nullValue="\0", mode="FAILFAST").csv(path)
 
 
-def read_module_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_module_csv(spark: SparkSession, path: str, row_per_line: bool = False) -> DataFrame:
     """A module table saved as CSV, in typed columns and with a 0/1 ``label`` as its last column.
 
     ``Defective`` gives label 1 where it is exactly 'Y' and 0 otherwise; a file without it must have its own ``label``.
     ``dataset`` stays as written, ``module_id`` is a whole number, and every other column is a double in which a missing
-    value or NaN is null. Text that is not a number fails the job.
+    value or NaN is null. Text that is not a number fails the job. For ``row_per_line`` see ``read_csv_table``.
     """
-    rows = read_csv_table(spark, path)
+    rows = read_csv_table(spark, path, row_per_line)
     if YES_NO_LABEL in rows.columns:
         label = F.coalesce(col(YES_NO_LABEL) == "Y", F.lit(False)).cast("int")
     elif TARGET in rows.columns:
