@@ -13,7 +13,9 @@ Exact neighbour search never compares all pairs:
    by a third of the table is one row from here on.
 2. A tree of axis-parallel cuts, grown on a hashed sample, deals the distinct
    vectors into cells of about ``cell_size``; each cell finds local neighbours
-   with NumPy. A vector finds its cell by walking down the tree.
+   with NumPy. A vector finds its cell by walking down the tree. A cell that is
+   still too large gets a tree of its own, grown on the executors, and so on, so
+   no cell grows with the table.
 3. A vector is sent on to the other cells that the ball of its current k-th
    distance reaches, which the same walk finds; the receiving cells answer
    those queries. Merging local and remote candidates gives the exact k nearest.
@@ -25,6 +27,7 @@ of near vectors), for classes too large for exact search.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,15 +37,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.functions.hashing import hash_bucket, hash_hex, hash_unit
+from faultline.operators.skewed_join import join_skewed
 from faultline.operators.split import bucket_digits
+from faultline.session import stored
 
 CAND = T.ArrayType(T.StructType([
     T.StructField("d", T.DoubleType()), T.StructField("id", T.LongType()),
     T.StructField("vec", T.ArrayType(T.DoubleType())),
 ]))
-#: Sampled vectors per cell that the tree is grown on, and their greatest number.
+#: Sampled vectors per cell that a tree is grown on, and their greatest number per tree.
 SAMPLE_PER_CELL = 8
 MAX_SAMPLE = 1 << 18
+#: A cell with more than this many times ``cell_size`` vectors is cut up.
+TOO_LARGE = 4
 #: Rows whose distances to a cell's members are held at a time.
 ROWS_AT_A_TIME = 512
 
@@ -151,31 +158,86 @@ class CellTree:
                 open_ += [(low, rows[x - reach[rows] <= cut]), (high, rows[x + reach[rows] >= cut])]
 
 
-def _assign(trees: dict[int, CellTree], slack: float = 1e-9):
-    """Two steps over batches of vectors: their own cell, and the other cells that their k-th ball may reach."""
-    def nearest(batches):
-        for pdf in batches:
-            cells, labels = np.zeros(len(pdf), dtype=np.int64), pdf["label"].to_numpy()
-            for c in np.unique(labels):
-                own = np.flatnonzero(labels == c)
-                for cell, rows in trees[int(c)].find(np.array(pdf["vec"].iloc[own].tolist(), dtype=float)):
-                    cells[own[rows]] = cell
-            yield pdf.assign(cell=cells)
-
-    def replicate(batches):
-        for pdf in batches:
-            labels = pdf["label"].to_numpy()
-            for c in np.unique(labels):
-                part = pdf[labels == c]
-                vectors, own = np.array(part["vec"].tolist(), dtype=float), part["cell"].to_numpy()
-                for cell, rows in trees[int(c)].find(vectors, part["theta"].to_numpy() * (1 + slack) + slack):
-                    rows = rows[own[rows] != cell]
-                    if not len(rows):
-                        continue
-                    yield pd.DataFrame({"label": np.full(len(rows), c, np.int32), "cell": np.full(len(rows), cell, np.int64),
-                                        "vec": part["vec"].iloc[rows].tolist()})
-
-    return nearest, replicate
+class Cells:
+    """The cells of all classes: a tree per class, and further trees for the cells that it leaves too large.
+
+    A cell is named by the way to it, such as ``7/3``: cell 3 of the tree in cell 7.
+    """
+
+    def __init__(self, vecs: DataFrame, seed: int, cell_size: int, purpose: str, random_axes: int | None = None):
+        self.roots = _trees(vecs, seed, cell_size, purpose, random_axes)
+        self.deeper: list[DataFrame] = []
+        self.members = stored(self._walk(vecs.select("label", "vec", "ids"), "ids array<bigint>"))
+        while True:
+            sizes = self.members.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("n"))
+            large = stored(sizes.where(F.col("n") > TOO_LARGE * cell_size))
+            if not large.limit(1).count():
+                break
+            level = len(self.deeper)
+            wanted = F.least(F.lit(MAX_SAMPLE), SAMPLE_PER_CELL * F.col("n") / cell_size) / F.col("n")
+            pick = hash_unit(seed, f"{purpose}:{level}", F.col("ids")[0]) < wanted
+            sample = self.members.join(large, ["label", "cell"]).where(pick).select("label", "cell", "vec")
+            grow = _grower(None if random_axes is None else [seed, random_axes, level])
+            trees = stored(sample.groupBy("label", "cell").applyInPandas(grow, "label int, cell string, tree binary"))
+            self.deeper.append(trees)
+            self.members = stored(self._descend(self.members, trees, "ids array<bigint>"))
+
+    def _walk(self, rows: DataFrame, extra: str) -> DataFrame:
+        """``rows`` with the cell that the class's own tree gives them; with ``theta``, all cells within that distance."""
+        roots, names = self.roots, _names(extra)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                for c, part in pdf.groupby("label"):
+                    yield from _found(roots[int(c)], part, "", names)
+
+        return rows.mapInPandas(run, f"label int, vec array<double>, cell string, {extra}")
+
+    def _descend(self, rows: DataFrame, trees: DataFrame, extra: str) -> DataFrame:
+        """``rows`` with the next part of their way, where their cell has a tree."""
+        names = _names(extra)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                for (_, cell), part in pdf.groupby(["label", "cell"]):
+                    tree = part["tree"].iloc[0]
+                    if tree is None:
+                        yield part.drop(columns="tree")
+                    else:
+                        yield from _found(pickle.loads(tree), part, f"{cell}/", names)
+
+        return rows.join(trees, ["label", "cell"], "left").select("label", "vec", "cell", *names, "tree").mapInPandas(
+            run, f"label int, vec array<double>, cell string, {extra}")
+
+    def within(self, queries: DataFrame) -> DataFrame:
+        """The cells, other than its ``own``, that each vector's ball of radius ``theta`` touches: label, vec, cell."""
+        extra = "theta double, own string"
+        found = self._walk(queries.select("label", "vec", *_names(extra)), extra)
+        for trees in self.deeper:
+            found = self._descend(found, trees, extra)
+        return found.where("cell <> own").select("label", "vec", "cell")
+
+
+def _grower(random_axes: list[int] | None):
+    """Makes a tree for one cell from a sample of its vectors, its axes drawn with this seed if there is one."""
+    def grow(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        rng = None if random_axes is None else np.random.default_rng(random_axes)
+        tree = CellTree(np.array(pdf["vec"].tolist(), dtype=float), SAMPLE_PER_CELL, rng)
+        return pd.DataFrame({"label": [key[0]], "cell": [key[1]], "tree": [pickle.dumps(tree)]})
+    return grow
+
+
+def _names(columns: str) -> list[str]:
+    return [c.split()[0] for c in columns.split(", ")]
+
+
+def _found(tree: CellTree, part: pd.DataFrame, way: str, names: list[str], slack: float = 1e-9) -> Iterator[pd.DataFrame]:
+    """Rows of one class by the cells that ``tree`` leads them to."""
+    vectors = np.array(part["vec"].tolist(), dtype=float)
+    reach = part["theta"].to_numpy() * (1 + slack) + slack if "theta" in names else None
+    for cell, rows in tree.find(vectors, reach):
+        yield pd.DataFrame({"label": part["label"].iloc[rows], "vec": part["vec"].iloc[rows], "cell": f"{way}{cell}",
+                            **{n: part[n].iloc[rows] for n in names}})
 
 
 def _trees(vecs: DataFrame, seed: int, cell_size: int, purpose: str, random_axes: int | None = None) -> dict[int, CellTree]:
@@ -200,34 +262,31 @@ def distinct_vectors(rows: DataFrame, key: str, target: str, features: str, k: i
 
 def vector_neighbours(rows: DataFrame, key: str = "row_id", target: str = "label", features: str = "features",
                       k: int = 5, seed: int = 42, cell_size: int = 512, approx: bool = False,
-                      tables: int = 2) -> DataFrame:
+                      tables: int = 4) -> DataFrame:
     """(label, vec, ids, cand): the k nearest (distance, key, vector) pairs of other distinct vectors."""
-    vecs = distinct_vectors(rows, key, target, features, k).persist()
-    schema_local = ("label int, cell bigint, vec array<double>, ids array<bigint>, cand " + CAND.simpleString()
+    vecs = stored(distinct_vectors(rows, key, target, features, k))
+    schema_local = ("label int, cell string, vec array<double>, ids array<bigint>, cand " + CAND.simpleString()
                     + ", theta double")
     if approx:
         parts = []
         for t in range(tables):
-            nearest, _ = _assign(_trees(vecs, seed, cell_size, f"cells{t}", random_axes=t))
-            cells = vecs.mapInPandas(nearest, "label int, vec array<double>, ids array<bigint>, cell bigint")
+            cells = Cells(vecs, seed, cell_size, f"cells{t}", random_axes=t).members
             parts.append(cells.groupBy("label", "cell").applyInPandas(_local_knn(k), schema_local)
                          .select("label", "vec", "cand"))
         cand = parts[0]
         for p in parts[1:]:
             cand = cand.unionByName(p)
     else:
-        nearest, replicate = _assign(_trees(vecs, seed, cell_size, "cells"))
-        cells = vecs.mapInPandas(nearest, "label int, vec array<double>, ids array<bigint>, cell bigint")
-        local = cells.groupBy("label", "cell").applyInPandas(_local_knn(k), schema_local).persist()
-        queries = local.select("label", "vec", "cell", "theta").mapInPandas(
-            replicate, "label int, cell bigint, vec array<double>")
-        members = cells.select("label", "cell", "vec", "ids")
-        remote = (members.groupBy("label", "cell").cogroup(queries.groupBy("label", "cell"))
+        cells = Cells(vecs, seed, cell_size, "cells")
+        local = stored(cells.members.groupBy("label", "cell").applyInPandas(_local_knn(k), schema_local))
+        queries = cells.within(local.withColumnRenamed("cell", "own"))
+        remote = (cells.members.groupBy("label", "cell").cogroup(queries.groupBy("label", "cell"))
                   .applyInPandas(_remote_knn(k), "label int, vec array<double>, cand " + CAND.simpleString()))
         cand = local.select("label", "vec", "cand").unionByName(remote)
-    merged = (cand.groupBy("label", "vec").agg(F.flatten(F.collect_list("cand")).alias("cand"))
+    # Several trees may find the same neighbour.
+    merged = (cand.groupBy("label", "vec").agg(F.array_distinct(F.flatten(F.collect_list("cand"))).alias("cand"))
               .select("label", "vec", F.slice(F.array_sort("cand"), 1, k).alias("cand")))
-    return vecs.join(merged, ["label", "vec"], "left")
+    return stored(vecs.join(merged, ["label", "vec"], "left"))
 
 
 def row_neighbours(row_key: F.Column, row_vec: F.Column, ids: F.Column, cand: F.Column, k: int) -> F.Column:
@@ -290,9 +349,9 @@ def smote(train: DataFrame, key: str = "row_id", target: str = "label", features
             hash_unit(seed, f"gap:{c}", F.col("id")).alias("__u"))
         draws = part if draws is None else draws.unionByName(part)
         start += d
-    base = draws.join(indexed.withColumnRenamed("row_id", "__base"), ["label", "__idx"])
-    # A hot vector is drawn often: this join on the vector is what AQE's skew handling splits.
-    full = base.join(nb, ["label", "vec"])
+    base = stored(draws.join(indexed.withColumnRenamed("row_id", "__base"), ["label", "__idx"]))
+    # A frequent vector is drawn often.
+    full = join_skewed(base, nb, ["label", "vec"])
     nbrs = row_neighbours(F.col("__base"), F.col("vec"), F.col("ids"), F.col("cand"), k)
     picked = F.element_at(nbrs, F.col("__j") % F.size(nbrs) + 1)["vec"]
     synth = full.select(
@@ -308,6 +367,6 @@ def neighbour_table(train: DataFrame, key: str = "row_id", target: str = "label"
                         F.col(features).alias("vec"))
     nb = vector_neighbours(rows, "row_id", "label", "vec", k, seed, cell_size, approx)
     nbrs = row_neighbours(F.col("row_id"), F.col("vec"), F.col("ids"), F.col("cand"), k)
-    return rows.join(nb, ["label", "vec"]).select(
+    return join_skewed(rows, nb, ["label", "vec"]).select(
         "row_id", "label", F.transform(nbrs, lambda s: s["id"]).alias("neighbour_ids"),
         F.transform(nbrs, lambda s: s["d"]).alias("distances"))

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import cleaning, preprocessing, profiling
+from faultline.operators import selection as operators
+from faultline.plans import cleaning, code_metrics, ingest, preprocessing, profiling, selection
 from faultline.sources.tables import EXTRA_FEATURES, SHORT_FEATURES
 
 FEATURES = SHORT_FEATURES + EXTRA_FEATURES
@@ -168,3 +169,37 @@ def test_incomplete_features_fail_after_the_counts_are_written(spark, tmp_path):
         preprocessing.write_complete(counts, str(tmp_path / "counts"))
     assert spark.read.parquet(str(tmp_path / "counts")).agg(F.sum("n_null")).first()[0] == 3
     assert preprocessing.write_complete(counts.where("n_null = 0"), str(tmp_path / "good")).count() == 1
+
+
+def test_duplicates_removed_are_reported(spark, tables, raw, tmp_path):
+    got = cleaning.dedupe_modules(spark, tables, str(tmp_path))
+    distinct = len(raw.drop_duplicates())
+    assert got.columns == list(raw.columns) and got.count() == distinct
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == [(len(raw), distinct, len(raw) - distinct)]
+
+
+def test_no_table_stays_on_the_executors(spark, tables):
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    spark.catalog.clearCache()
+    before = stored().size()
+    for job in (cleaning.clean_module_table, profiling.dataset_counts, profiling.dataset_summary, preprocessing.robust_scale,
+                selection.mutual_information, code_metrics.repo_metrics_summary, ingest.ingest_label_counts):
+        assert job(spark, tables).count()
+    assert stored().size() == before
+
+
+def test_summaries_of_code_read_stored_metrics(spark, tables):
+    plan = code_metrics.repo_metrics_summary(spark, tables)._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan and "source_files" not in plan
+
+
+def test_counts_compute_no_column_statistics(spark, tables):
+    for job in (profiling.dataset_counts, profiling.label_distribution, profiling.positive_rate_by_dataset):
+        plan = job(spark, tables)._jdf.queryExecution().toString()
+        assert "intermediate-" not in plan and "module_metrics" in plan
+
+
+def test_no_forest_is_fitted_where_nothing_is_removed(spark, monkeypatch):
+    monkeypatch.setattr(operators, "random_forest", None)
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (0, [0.0, 1.0])], "label int, features array<double>")
+    assert operators.rfe_random_forest(rows, ["a", "b"]) == ([("a", 1), ("b", 1)], [1, 2])

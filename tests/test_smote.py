@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from faultline.operators import skewed_join, smote
 from faultline.operators.smote import CellTree, neighbour_table
 
 
@@ -36,12 +37,36 @@ def test_exact_neighbours(spark, points):
         assert [(round(d, 9), i) for d, i in zip(r["distances"], r["neighbour_ids"])] == expected[r["row_id"]]
 
 
-def test_approximate_neighbours_are_mostly_near(spark, points):
+def test_large_cells_are_cut_again(spark, points, monkeypatch):
+    monkeypatch.setattr(smote, "MAX_SAMPLE", 16)
+    x, label = points
+    rows = table(spark, x, label)
+    vecs = smote.distinct_vectors(rows, "row_id", "label", "features", 5)
+    cells = smote.Cells(vecs, 1, 20, "cells")
+    assert cells.deeper and cells.members.groupBy("label", "cell").count().agg({"count": "max"}).first()[0] <= 80
+    assert cells.members.count() == vecs.count()
+    expected = brute(x, label, 5)
+    for r in neighbour_table(rows, k=5, cell_size=20).collect():
+        assert [(round(d, 9), i) for d, i in zip(r["distances"], r["neighbour_ids"])] == expected[r["row_id"]]
+
+
+def test_approximate_neighbours_are_mostly_found(spark, points):
     x, label = points
     expected = brute(x, label, 5)
     found = neighbour_table(table(spark, x, label), k=5, cell_size=100, approx=True).collect()
-    near = [len({round(d, 9) for d in r["distances"]} & {d for d, _ in expected[r["row_id"]]}) > 0 for r in found]
-    assert len(found) == len(x) and np.mean(near) > 0.9
+    assert len(found) == len(x) and all(len(set(r["neighbour_ids"])) == 5 for r in found)
+    # A neighbour as near as the fifth true one is as good.
+    good = [sum(d <= expected[r["row_id"]][-1][0] + 1e-9 for d in r["distances"]) / 5 for r in found]
+    assert np.mean(good) >= 0.9
+
+
+def test_frequent_keys_are_joined_like_others(spark, monkeypatch):
+    monkeypatch.setattr(skewed_join, "MOST_FREQUENT", 5)
+    rows = spark.createDataFrame([(k % 9 if k % 2 else 0, k) for k in range(60)], "key int, row int")
+    values = spark.createDataFrame([(k, k * k) for k in range(7)], "key int, square int")
+    found = skewed_join.join_skewed(rows, values, ["key"]).collect()
+    assert sorted((r.row, r.square) for r in found) == [
+        (k, key**2) for k in range(60) for key in [k % 9 if k % 2 else 0] if key < 7]
 
 
 def test_every_vector_has_one_cell(points):
