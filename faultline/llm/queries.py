@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 import uuid
 
 import numpy as np
@@ -19,7 +20,13 @@ from faultline.llm.frequent_keys import join_by_key
 from faultline.llm.words import shared_folder, stored, table
 
 SHARDS = 24
-PSEUDONYM_KEY = b"corpus pseudonyms, first key"
+PSEUDONYM_KEY = "spark.faultline.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret behind all pseudonyms, from the job's settings; without one, a new key that links values in this run only."""
+    given = spark.conf.get(PSEUDONYM_KEY, None)
+    return given.encode() if given else secrets.token_bytes(32)
 
 
 def _ranks(name: str) -> bytes:
@@ -65,7 +72,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_with_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and how many values of each kind that were."""
-    return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     path = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
     warc.write_pages(pages, path, warc.repeated_payloads(pages))
-    page = lambda record: F.split(record, ":")[2].cast("long")
+    page = lambda record: F.split(record, ":")[2].try_cast("long")
     return warc.read_records(spark, path).select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page(F.col("refers_to")).alias("refers_to"))
