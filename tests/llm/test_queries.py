@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from faultline.llm import queries
+from faultline.llm.words import table
 from tests.llm.conftest import SCHEMA
 
 PAGES = "page_id long, url string, html string"
@@ -49,6 +51,17 @@ def test_vector_and_packing_queries(spark, folders, tokenizers):
         assert query(spark, empty).count() == 0
 
 
+def test_pipeline(spark, folders, tokenizers):
+    """Of good documents, one of each group of near copies is packed; each stage but the last keeps all columns."""
+    (odd, empty), _, _ = folders
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, odd).collect()}
+    assert 1 in packed and not packed & {2, 3, 4, 5, 6}
+    docs = table(spark, odd, "documents")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, odd).columns == docs.columns
+    assert corpus_pipeline.run(spark, empty).count() == 0
+
+
 def test_pseudonyms_depend_on_the_jobs_key(spark):
     assert queries.pseudonym_key(spark) != queries.pseudonym_key(spark)
     spark.conf.set(queries.PSEUDONYM_KEY, "made up for the test")
