@@ -9,8 +9,6 @@ O(p) or O(p^2) numbers; the holdout side is a projection.
 from __future__ import annotations
 
 import json
-import os
-import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
