@@ -65,6 +65,7 @@ LABEL_RULES_SCHEMA = T.StructType([
 SCHEMAS = {
     "module_metrics": MODULE_METRICS_SCHEMA,
     "arff_lines": ARFF_LINES_SCHEMA,
+    "arff_redelivery": ARFF_LINES_SCHEMA,
     "source_files": SOURCE_FILES_SCHEMA,
     "label_rules": LABEL_RULES_SCHEMA,
 }
