@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import code_metrics as CM
+from faultline.operators.drift import distribution_drift
+from faultline.plans.cleaning import cleaned_modules
 from faultline.plans.preprocessing import apply_saved, preprocessing, save_preprocessor
 from faultline.session import output_folder, stored
 from faultline.sources.tables import CANONICAL_ARFF_FEATURES, SHORT_FEATURES, SOURCE_FILES_SCHEMA, read_table, table_path
@@ -96,14 +98,17 @@ def repo_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CM.repo_summary(stored(code_metrics_latest(spark, tables_dir)))
 
 
+#: The code metric that each module feature has under its canonical name.
+METRIC_OF_FEATURE = dict(zip(SHORT_FEATURES, CANONICAL_ARFF_FEATURES)) | {"ev_g": "ev_g", "iv_g": "iv_g"}
+
+
 def code_metrics_as_modules(metrics: DataFrame, features: list[str]) -> DataFrame:
     """File versions that parse, with each module feature taken from the code metric of the same canonical name.
 
     A feature with no such code metric is null, so the saved imputer fills it
     with the train median.
     """
-    canonical = dict(zip(SHORT_FEATURES, CANONICAL_ARFF_FEATURES)) | {"ev_g": "ev_g", "iv_g": "iv_g"}
-    value = lambda f: F.col(canonical[f]) if canonical.get(f) in metrics.columns else F.lit(None)
+    value = lambda f: F.col(METRIC_OF_FEATURE[f]) if METRIC_OF_FEATURE.get(f) in metrics.columns else F.lit(None)
     return metrics.where(F.col("error").isNull()).select("repo", "path", "commit_ts", "file_id",
                                                          *[value(f).cast("double").alias(f) for f in features])
 
@@ -121,3 +126,15 @@ def scale_code_metrics_with_saved_preprocessor(spark: SparkSession, tables_dir:
     latest = CM.corpus_table(CM.current_sources(read_table(spark, tables_dir, "source_files")))
     rows = code_metrics_as_modules(latest, fitted.kept)
     return apply_saved(spark, path, rows).select("repo", "path", "file_id", "features")
+
+
+def check_scoring_drift(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far the latest code metrics lie from the cleaned modules that defect models learn from, per shared feature.
+
+    The table of latest metrics is kept in ``out_dir``, as by ``code_metrics_latest_upsert``.
+    """
+    latest = code_metrics_latest_upsert(spark, tables_dir, out_dir)
+    known = cleaned_modules(spark, tables_dir)[0]
+    shared = [f for f in SHORT_FEATURES if f in known.columns and METRIC_OF_FEATURE[f] in latest.columns]
+    new = code_metrics_as_modules(latest, shared)
+    return distribution_drift(new, known, shared, int(spark.conf.get("spark.sql.shuffle.partitions")))
