@@ -14,8 +14,11 @@ Finding the links takes four steps:
    equal registers says which classes can be similar at all.
 4. For those the full sets are compared, and only true links remain.
 
-A cluster is dealt out in blocks of bounded size, and every two blocks are
-compared in a task of their own, so a huge group of copies is never in one task.
+A cluster is dealt out in blocks of bounded size, so a huge group of copies is
+never in one task. Its least set joins every block, and all that turn out to be
+connected with it are settled: they need not meet each other again. Only sets
+still open are compared with the cluster's other blocks, two blocks at a time, so
+the work on linked copies grows with their number, not with its square.
 Each task reports at most one link per class, enough to keep what it found connected.
 """
 
@@ -27,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.components import connected_components
@@ -210,6 +213,36 @@ def compare_blocks(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(sets))]
 
 
+def _links(members: DataFrame) -> DataFrame:
+    """True links (a, b) that connect what is connected within each cluster of ``members``, which must be stored."""
+
+    def blocks(rows: Column) -> Column:
+        weight = F.sum(F.when(rows, F.col("n_runs") + 64))
+        return F.coalesce(F.ceil(weight / BLOCK_WEIGHT), F.lit(0)).cast("int")
+
+    def dealt(n: Column) -> Column:
+        return F.pmod(F.xxhash64("set_id"), n).cast("int")
+
+    least = F.col("set_id") == F.col("cluster")
+    content = ["set_id", "n_runs", "sketch", "text"]
+    sized = members.join(stored(members.groupBy("cluster").agg(blocks(F.lit(True)).alias("blocks"))), "cluster")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = sized.select("cluster", F.explode(F.when(least, every).otherwise(F.array(dealt(F.col("blocks"))))).alias("i"), *content)
+    links = stored(first.groupBy("cluster", "i").applyInPandas(compare_blocks, "a long, b long"))
+
+    settled = links.select(F.col("a").alias("set_id"), F.col("b").alias("cluster"), F.lit(True).alias("settled")).distinct()
+    rest = (sized.where("blocks > 1").drop("blocks").join(settled, ["cluster", "set_id"], "left")
+            .withColumn("settled", F.col("settled").isNotNull() | least))
+    parts = stored(rest.groupBy("cluster").agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("closed"))
+                   .where("open > 0"))
+    n_open, n_closed = F.col("open"), F.col("closed")
+    own = F.when(F.col("settled"), n_open + dealt(n_closed)).otherwise(dealt(n_open))
+    met = F.when(F.col("settled"), n_open).otherwise(n_open + n_closed)
+    again = (rest.join(parts, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *content))
+    return links.union(again.groupBy("cluster", "i", "j").applyInPandas(compare_blocks, "a long, b long"))
+
+
 def _labelled(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """A row per document (id, n_runs, set_id), and the least id (component_id) for every set that has others or copies."""
     rows = stored(_sketched(docs, id_col, text_col))
@@ -222,14 +255,7 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, D
     wanted = docs.sparkSession.sparkContext.broadcast(membership(clusters))
     texts = _sketched(docs, id_col, text_col, wanted).drop("id")
     members = stored(texts.join(clusters, "set_id").dropDuplicates(["set_id"]))
-    weight = F.col("n_runs") + 64
-    blocks = stored(members.groupBy("cluster").agg(F.ceil(F.sum(weight) / BLOCK_WEIGHT).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "cluster").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "set_id", "n_runs", "sketch", "text"))
-    links = dealt.groupBy("cluster", "i", "j").applyInPandas(compare_blocks, "a long, b long")
+    links = _links(members)
     found = connected_components(links).withColumnRenamed("node", "set_id")
 
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("n"))
