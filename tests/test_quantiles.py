@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.operators import quantiles
 from faultline.operators.quantiles import exact_quantiles, quantile_values
 
 
@@ -56,3 +57,17 @@ def test_wide_brackets_are_narrowed(frame):
     for r in exp:
         for c in "abc":
             assert [got[r["g"], c, p] for p in probs] == pytest.approx(list(r[c]), abs=1e-12)
+
+
+@pytest.mark.parametrize("steps", [(44, 22, 0), (60, 50, 30, 0)])
+def test_ranks_found_by_leading_bits(spark, frame, monkeypatch, steps):
+    """Signs, zeros, ties, gaps and an empty column, over several tasks and several blocks in each."""
+    monkeypatch.setattr(quantiles, "ROWS_AT_A_TIME", 300)
+    probs = [0.0, 0.25, 0.5, 0.77, 1.0]
+    rows = frame.withColumn("e", F.when(F.col("b") > 0, F.col("a") * 1e-300).otherwise(-0.0)).repartition(5)
+    got = quantiles.counted_quantiles(rows, ["a", "b", "c", "d", "e"], probs, steps)
+    exp = frame.agg(*[F.percentile(c, probs).alias(c) for c in "abc"]).first()
+    for c in "abc":
+        assert got[c] == (frame.where(F.col(c).isNotNull()).count(), pytest.approx(list(exp[c]), abs=1e-12))
+    assert got["d"] == (0, [None] * 5)
+    assert got["e"][1] == pytest.approx(list(rows.agg(F.percentile("e", probs)).first()[0]), rel=1e-12, abs=0)
