@@ -80,3 +80,10 @@ def test_every_vector_has_one_cell(points):
     for cell, rows in tree.find(x, np.full(len(x), 15.0)):
         near = np.sqrt(((x[:, None] - x[None, cells == cell]) ** 2).sum(axis=2)).min(axis=1, initial=99) <= 15
         assert set(np.flatnonzero(near)) <= set(rows)
+
+
+def test_fewer_members_than_neighbours(spark):
+    """A class with two distinct vectors has only what there is; repeated vectors are each other's nearest."""
+    rows = table(spark, np.array([[0.0, 0.0], [0.0, 0.0], [3.0, 4.0]]), np.ones(3))
+    found = {r["row_id"]: (r["neighbour_ids"], r["distances"]) for r in neighbour_table(rows, k=5).collect()}
+    assert found == {0: ([1, 2], [0.0, 5.0]), 1: ([0, 2], [0.0, 5.0]), 2: ([0, 1], [5.0, 5.0])}
