@@ -82,6 +82,15 @@ def test_every_vector_has_one_cell(points):
         assert set(np.flatnonzero(near)) <= set(rows)
 
 
+def test_a_ball_does_not_reach_past_a_corner():
+    """Three of four quarters lie within 3.5 of (-3, -3); the fourth begins at a distance of 4.2."""
+    tree = CellTree(np.array([[-1.0, -1.0], [-1.0, 0.0], [0.0, -1.0], [0.0, 0.0]]), 1)
+    assert tree.cells == 4
+    at = np.array([[-3.0, -3.0]])
+    assert len([c for c, rows in tree.find(at, np.array([3.5])) if len(rows)]) == 3
+    assert len([c for c, rows in tree.find(at, np.array([4.3])) if len(rows)]) == 4
+
+
 def test_fewer_members_than_neighbours(spark):
     """A class with two distinct vectors has only what there is; repeated vectors are each other's nearest."""
     rows = table(spark, np.array([[0.0, 0.0], [0.0, 0.0], [3.0, 4.0]]), np.ones(3))
