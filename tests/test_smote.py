@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faultline.operators import skewed_join, smote
@@ -30,6 +31,24 @@ def table(spark, x, label):
                                  "row_id long, label int, features array<double>").repartition(5)
 
 
+def test_exact_distances_are_computed_for_near_pairs_only(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 4)) + 1e5
+    x[0] = 1e9  # so far out that a product of its coordinates rounds by more than the other distances
+    sizes, exact = [], smote._sqdist
+
+    def counted(a, b):
+        sizes.append(exact(a, b).size)
+        return exact(a, b)
+
+    monkeypatch.setattr(smote, "_sqdist", counted)
+    cand, theta = smote._nearest(x, x, pa.chunked_array([[[i] for i in range(len(x))]]), 5)
+    expected = brute(x, np.ones(len(x)), 5)
+    assert [[(round(c["d"], 9), c["id"]) for c in row] for row in cand.to_pylist()] == list(expected.values())
+    assert [round(t, 9) for t in theta] == [near[-1][0] for near in expected.values()]
+    assert sum(sizes) < 100 * len(x)
+
+
 def test_exact_neighbours(spark, points):
     x, label = points
     expected = brute(x, label, 5)
