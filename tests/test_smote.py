@@ -115,3 +115,20 @@ def test_fewer_members_than_neighbours(spark):
     rows = table(spark, np.array([[0.0, 0.0], [0.0, 0.0], [3.0, 4.0]]), np.ones(3))
     found = {r["row_id"]: (r["neighbour_ids"], r["distances"]) for r in neighbour_table(rows, k=5).collect()}
     assert found == {0: ([1, 2], [0.0, 5.0]), 1: ([0, 2], [0.0, 5.0]), 2: ([0, 1], [5.0, 5.0])}
+
+
+def test_synthetic_rows_lie_between_a_row_and_its_neighbours_without_sorting_them(spark, points, monkeypatch):
+    x, label = points
+    lines = {}
+    for i, near in brute(x, label, 5).items():
+        if label[i]:
+            lines.setdefault(tuple(x[i]), set()).update(tuple(x[j]) for _, j in near)
+    monkeypatch.setattr(smote, "row_neighbours", None)  # sorts all neighbours of a row
+    made = [r["features"] for r in smote.smote(table(spark, x, label), k=5, cell_size=20).where("is_synthetic").collect()]
+    assert len(made) == (~label).sum() - label.sum()
+    ends = np.array([(a, b) for a, near in lines.items() for b in near])
+    start, way = ends[:, 0], ends[:, 1] - ends[:, 0]
+    length = np.maximum((way * way).sum(axis=1), 1e-300)
+    for p in np.array(made):
+        u = np.clip(((p - start) * way).sum(axis=1) / length, 0, 1)
+        assert np.abs(start + u[:, None] * way - p).max(axis=1).min() < 1e-9
